@@ -37,6 +37,7 @@ class FittedEncoder:
     types: dict[str, str]
     sizes: dict[str, int]
     labels: dict[str, list[str]]
+    dropped: dict[str, str | None] = None
     vector_col: str = "features"
 
     @property
@@ -108,6 +109,42 @@ class FittedEncoder:
         staged = assembler.transform(encoder.transform(staged))
         return staged.select(*keep, self.vector_col)
 
+    def with_unseen_count(self, df: DataFrame, name: str = "unseen") -> DataFrame:
+        """Add the number of the row's non-null feature values outside the vocabulary.
+
+        A value is outside when the indexer sends it to the shared last index
+        and it is not the vocabulary's own last (slot-less) value. Runs as a
+        projection, without a shuffle.
+        """
+        spark = df.sparkSession
+        keep = df.columns
+        active = self.active
+        txt = {f: f"__{f}_txt" for f in self.features}
+        staged = df.select(*keep, *[value_text(f, self.types[f]).alias(txt[f]) for f in self.features])
+        if active:
+            _, idx, _, indexers, _, _ = self._stages(spark)
+            for indexer in indexers:
+                staged = indexer.transform(staged)
+            idx_of = dict(zip(active, idx))
+        else:
+            idx_of = {}
+        terms = []
+        for f in self.features:
+            v = F.col(txt[f])
+            k = self.sizes.get(f, 0)
+            drop = (self.dropped or {}).get(f)
+            if f in idx_of:
+                outside = v.isNotNull() & (F.col(idx_of[f]) == float(k - 1)) & (v != F.lit(drop))
+            elif drop is not None:
+                outside = v.isNotNull() & (v != F.lit(drop))
+            else:
+                outside = v.isNotNull()
+            terms.append(outside.cast("int"))
+        total = terms[0]
+        for t in terms[1:]:
+            total = total + t
+        return staged.select(*keep, total.cast("int").alias(name))
+
 
 def fit_encoder(corpus: DataFrame, features: list[str], types: dict[str, str],
                 max_values: int | None = DEFAULT_MAX_VALUES) -> FittedEncoder:
@@ -120,17 +157,19 @@ def fit_encoder(corpus: DataFrame, features: list[str], types: dict[str, str],
     try:
         sizes = check_vocabulary_size(counts, max_values)
         vocab = number_values(counts)
-        slotted = vocab.join(
-            corpus.sparkSession.createDataFrame(list(sizes.items()) or [("", 0)], "feature string, k bigint"),
-            "feature").where(F.col("idx") < F.col("k") - 1)
         labels: dict[str, list[tuple[int, str]]] = {f: [] for f in features}
-        for r in slotted.select("feature", "value", "idx").toLocalIterator():
-            labels[r["feature"]].append((r["idx"], r["value"]))
+        dropped: dict[str, str | None] = {f: None for f in features}
+        for r in vocab.select("feature", "value", "idx").toLocalIterator():
+            if r["idx"] < sizes[r["feature"]] - 1:
+                labels[r["feature"]].append((r["idx"], r["value"]))
+            else:
+                dropped[r["feature"]] = r["value"]
     finally:
         counts.unpersist()
     ordered = {f: [v for _, v in sorted(vals)] for f, vals in labels.items()}
     return FittedEncoder(features=list(features), types=dict(types),
-                         sizes={f: sizes.get(f, 0) for f in features}, labels=ordered)
+                         sizes={f: sizes.get(f, 0) for f in features}, labels=ordered,
+                         dropped=dropped)
 
 
 def active_slots(vector: str = "features"):

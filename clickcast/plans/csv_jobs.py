@@ -100,3 +100,42 @@ def csv_roundtrip_impressions(spark: SparkSession, tables_dir: str) -> DataFrame
     path = new_work_dir(spark, "impressions-csv")
     write_csv(t.impressions.select(*[n for n, _ in t.roles.columns]), path)
     return read_csv(spark, path, labeled_schema())
+
+
+def run_csv_job(spark: SparkSession, lines: DataFrame, roles, settings, result_path: str,
+                quarantine_path: str) -> dict:
+    """The whole job from CSV lines (``file, line_no, text``) to one headered CSV part.
+
+    Train files (``train/``) and test files (``test/``) are parsed strictly
+    by header names; rejected lines are written to ``quarantine_path`` with
+    their reason. The vocabulary covers all valid train and test rows, the
+    reference model is fitted on valid train rows with click 0 or 1, and the
+    result folder is replaced by one part ``id,click`` with a row per valid
+    test line. Every output is overwritten, so a rerun after a stop rewrites
+    the whole result.
+    """
+    from clickcast.operators.encoder import fit_encoder
+    from clickcast.operators.tuning import stage_params
+    from clickcast.plans.common import feature_corpus, fit_click_model
+
+    train_p = csv_text.strict_parse(lines, TRAIN_PREFIX, roles.columns)
+    test_p = csv_text.strict_parse(lines, TEST_PREFIX, roles.unlabeled())
+    csv_text.quarantine(train_p).unionByName(csv_text.quarantine(test_p)) \
+        .write.mode("overwrite").parquet(quarantine_path)
+    train = csv_text.valid_rows(train_p, roles.columns)
+    test = csv_text.valid_rows(test_p, roles.unlabeled())
+    enc = fit_encoder(feature_corpus(roles, train, test), roles.features, roles.types)
+    fitted = fit_click_model(enc, train, settings)
+    scores = fitted.score(test, ["id"]).select("id", F.col("probability").alias("click"))
+    write_single_csv(scores, result_path)
+    return {"result": result_path, "quarantine": quarantine_path, "stages": stage_params(settings)}
+
+
+def ctr_job_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole job from the raw CSV lines; returns the single result part read back."""
+    from clickcast.plans.common import reference_settings
+    t = Tables(spark, tables_dir)
+    base = new_work_dir(spark, "csv-job")
+    report = run_csv_job(spark, t.csv_lines, t.roles, reference_settings(t), f"{base}/result",
+                         f"{base}/quarantine")
+    return read_csv(spark, report["result"], struct_of([("id", "string"), ("click", "double")]))

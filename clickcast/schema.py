@@ -45,7 +45,7 @@ FEATURES: list[str] = [
 ID = "id"
 LABEL = "click"
 
-_TYPES = {"string": T.StringType(), "int": T.IntegerType()}
+_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "double": T.DoubleType()}
 
 
 def struct_of(columns: list[tuple[str, str]]) -> T.StructType:

@@ -67,10 +67,15 @@ def vocabulary(corpus: DataFrame, features: list[str], types: dict[str, str]) ->
         "feature", "value", F.col("n").cast("bigint"), "idx")
 
 
-def layout_rows(sizes: dict[str, int], features: list[str]) -> list[tuple[str, int, int, int, int]]:
-    """``(feature, block, K, width, offset)`` for each feature in block order."""
+def layout_rows(sizes: dict[str, int], features: list[str],
+                blocks: dict[str, int | None] | None = None) -> list[tuple[str, int, int, int, int]]:
+    """``(feature, block, K, width, offset)`` for each feature in vector order.
+
+    ``block`` is the declared block number when given, else the position.
+    """
     out, offset = [], 0
-    for block, f in enumerate(features):
+    for pos, f in enumerate(features):
+        block = blocks.get(f) if blocks is not None else pos
         k = sizes.get(f, 0)
         width = max(k - 1, 0)
         out.append((f, block, k, width, offset))
@@ -78,10 +83,11 @@ def layout_rows(sizes: dict[str, int], features: list[str]) -> list[tuple[str, i
     return out
 
 
-def layout_frame(spark, sizes: dict[str, int], features: list[str]) -> DataFrame:
+def layout_frame(spark, sizes: dict[str, int], features: list[str],
+                 blocks: dict[str, int | None] | None = None) -> DataFrame:
     """The layout as a small DataFrame (one row per feature)."""
     return spark.createDataFrame(
-        layout_rows(sizes, features),
+        layout_rows(sizes, features, blocks),
         "feature string, block int, k bigint, width bigint, offset bigint")
 
 

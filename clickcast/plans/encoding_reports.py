@@ -16,8 +16,62 @@ from clickcast.operators.model import training_rows
 from clickcast.operators.vocabulary import (check_vocabulary_size, feature_cells, layout_frame,
                                             number_values, slot_table, value_counts, vocabulary)
 from clickcast.plans.common import feature_corpus, shared_encoder
+from clickcast.plans.sql_text import FEATURE_LIST, VOCABULARY_CTE, cells
 from clickcast.sources.tables import Tables
 
+# Reference SQL (DuckDB, tables as views under their names) stating the
+# expected results of the reports below.
+FEATURE_COLUMNS_SQL = f"SELECT {FEATURE_LIST} FROM ad_impressions"
+
+CORPUS_WITH_SOURCE_SQL = (f"SELECT 'impressions' AS source, {FEATURE_LIST} FROM ad_impressions "
+                          f"UNION ALL SELECT 'requests' AS source, {FEATURE_LIST} FROM ad_requests")
+
+VOCABULARY_SQL = f"WITH {VOCABULARY_CTE} SELECT feature, value, n, idx FROM vocab"
+
+IMPRESSION_INDEX_SQL = f"""WITH {VOCABULARY_CTE},
+imp AS ({cells('ad_impressions', 'id')})
+SELECT i.id, i.feature, v.idx FROM imp i LEFT JOIN vocab v ON i.feature = v.feature AND i.value = v.value"""
+
+UNSEEN_REQUEST_VALUES_SQL = f"""WITH req AS ({cells('ad_requests')}),
+seen AS (SELECT DISTINCT feature, value FROM ({cells('ad_impressions')}) WHERE value IS NOT NULL)
+SELECT r.feature, r.value, COUNT(*) AS n FROM req r
+WHERE r.value IS NOT NULL AND NOT EXISTS (SELECT 1 FROM seen s WHERE s.feature = r.feature AND s.value = r.value)
+GROUP BY r.feature, r.value"""
+
+ONE_HOT_SLOTS_SQL = f"""WITH {VOCABULARY_CTE},
+imp AS ({cells('ad_impressions', 'id')})
+SELECT i.id, i.feature, CAST(CASE WHEN v.idx < o.k - 1 THEN v.idx END AS INTEGER) AS slot,
+       CAST(o.width AS INTEGER) AS width
+FROM imp i JOIN offsets o ON i.feature = o.feature
+LEFT JOIN vocab v ON i.feature = v.feature AND i.value = v.value"""
+
+FEATURE_LAYOUT_SQL = f"""WITH {VOCABULARY_CTE},
+nulls AS (SELECT feature, CAST(SUM(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS nulls
+          FROM cells GROUP BY feature),
+dropped AS (SELECT v.feature, v.value FROM vocab v JOIN sizes s ON v.feature = s.feature WHERE v.idx = s.k - 1)
+SELECT o.feature, CAST(o.block AS INTEGER) AS block, CAST(o.k AS BIGINT) AS "values",
+       CAST(o.width AS BIGINT) AS width, CAST(o.off AS BIGINT) AS "offset", n.nulls,
+       d.value AS dropped_value
+FROM offsets o JOIN nulls n ON o.feature = n.feature LEFT JOIN dropped d ON o.feature = d.feature"""
+
+CLASS_LABELS_SQL = """WITH rows AS (SELECT id, click FROM ad_impressions WHERE click IS NOT NULL),
+classes AS (SELECT click, COUNT(*) AS n FROM rows GROUP BY click),
+ranked AS (SELECT click, CAST(row_number() OVER (ORDER BY n DESC, CAST(click AS VARCHAR)) - 1 AS DOUBLE) AS fl
+           FROM classes)
+SELECT r.id, r.click, k.fl AS freq_label, CASE WHEN r.click = 1 THEN 1.0 ELSE 0.0 END AS label
+FROM rows r JOIN ranked k ON r.click = k.click"""
+
+SLOT_SCALES_SQL = f"""WITH {VOCABULARY_CTE},
+slots AS (SELECT v.feature, v.value, CAST(o.off + v.idx AS INTEGER) AS slot
+          FROM vocab v JOIN offsets o ON v.feature = o.feature WHERE v.idx < o.k - 1),
+train AS (SELECT * FROM ad_impressions WHERE click IN (0, 1)),
+n AS (SELECT COUNT(*) AS rows FROM train),
+act AS (SELECT feature, value, COUNT(*) AS m FROM ({cells('train')}) WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT s.slot, s.feature, s.value, CAST(COALESCE(a.m, 0) AS BIGINT) AS active,
+       COALESCE(a.m, 0) / n.rows AS mean,
+       sqrt(COALESCE(a.m, 0) * (n.rows - COALESCE(a.m, 0)) / (n.rows * (n.rows - 1.0))) AS std
+FROM slots s CROSS JOIN n LEFT JOIN act a ON s.feature = a.feature AND s.value = a.value"""
+
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 18 feature columns of the labeled impressions, in block order."""
@@ -119,7 +173,7 @@ def feature_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     r = t.roles
     vocab, sizes = _sized_vocabulary(t)
-    layout = layout_frame(spark, sizes, r.features)
+    layout = layout_frame(spark, sizes, r.features, r.blocks)
     corpus = _corpus(t)
     nulls = corpus.agg(*[F.sum(F.col(f).isNull().cast("bigint")).alias(f) for f in r.features])
     nulls = nulls.unpivot([], r.features, "feature", "nulls")

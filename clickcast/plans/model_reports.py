@@ -15,6 +15,51 @@ from clickcast.operators.vocabulary import feature_cells
 from clickcast.plans.common import fit_click_model, reference_model, reference_settings
 from clickcast.sources.tables import Tables
 
+# Reference SQL (DuckDB, tables as views under their names) stating the
+# expected results of the reports below.
+ONE_FEATURE_CLOSED_FORM_SQL = """WITH per AS (
+  SELECT site_category AS value, COUNT(*) AS rows, SUM(click) AS clicks FROM ad_impressions
+  WHERE click IN (0, 1) AND site_category IS NOT NULL GROUP BY site_category),
+ranked AS (SELECT *, row_number() OVER (ORDER BY rows DESC, value) - 1 AS idx, COUNT(*) OVER () AS k,
+                  clicks / rows AS p,
+                  CASE WHEN clicks > 0 AND clicks < rows THEN ln((clicks / rows) / (1 - clicks / rows)) END AS lo
+           FROM per),
+base AS (SELECT lo AS b FROM ranked WHERE idx = k - 1)
+SELECT value, CAST(rows AS BIGINT) AS rows, CAST(clicks AS BIGINT) AS clicks, p AS probability,
+       CASE WHEN idx < k - 1 THEN lo - b END AS weight
+FROM ranked CROSS JOIN base"""
+
+SITE_RATE_PREDICTION_SQL = """WITH train AS (SELECT * FROM ad_impressions WHERE click IN (0, 1)),
+overall AS (SELECT SUM(click) / COUNT(*) AS o FROM train),
+rates AS (SELECT site_category, SUM(click) / COUNT(*) AS rate FROM train
+          WHERE site_category IS NOT NULL GROUP BY site_category),
+cut AS (SELECT threshold FROM search_grid WHERE grid = 'reference')
+SELECT r.id, COALESCE(x.rate, overall.o) AS p,
+       CASE WHEN COALESCE(x.rate, overall.o) > cut.threshold THEN 1 ELSE 0 END AS prediction
+FROM ad_requests r LEFT JOIN rates x ON r.site_category = x.site_category CROSS JOIN overall CROSS JOIN cut"""
+
+STAGE_PARAMS_SQL = """WITH g AS (SELECT * FROM search_grid WHERE grid = 'reference')
+SELECT 1 AS stage_no, 'label_indexer' AS stage, 'input_col' AS param, 'click' AS value
+UNION ALL SELECT 1, 'label_indexer', 'output_col', 'label'
+UNION ALL SELECT 2, 'logistic_regression', 'threshold', CAST(threshold AS VARCHAR) FROM g
+UNION ALL SELECT 2, 'logistic_regression', 'elastic_net', CAST(elastic_net AS VARCHAR) FROM g
+UNION ALL SELECT 2, 'logistic_regression', 'reg_param', CAST(reg_param AS VARCHAR) FROM g
+UNION ALL SELECT 2, 'logistic_regression', 'max_iter', CAST(max_iter AS VARCHAR) FROM g
+UNION ALL SELECT 2, 'logistic_regression', 'fit_intercept', 'true'
+UNION ALL SELECT 2, 'logistic_regression', 'standardization', 'true'
+UNION ALL SELECT 2, 'logistic_regression', 'tol', '1e-06'
+UNION ALL SELECT 2, 'logistic_regression', 'features_col', 'features'
+UNION ALL SELECT 2, 'logistic_regression', 'label_col', 'label'"""
+
+HASHED_FOLDS_SQL = """SELECT id, click, CAST(CAST('0x' || substr(md5('fold:' || id), 1, 8) AS BIGINT) % 3 AS INTEGER) AS fold
+FROM ad_impressions WHERE click IN (0, 1)"""
+
+FOLD_BALANCE_SQL = f"""WITH f AS ({HASHED_FOLDS_SQL}),
+folds AS (SELECT CAST(range AS INTEGER) AS fold FROM range(3))
+SELECT folds.fold, CAST(COUNT(f.id) AS BIGINT) AS rows, CAST(COALESCE(SUM(f.click), 0) AS BIGINT) AS clicks,
+       CASE WHEN COUNT(f.id) > 0 THEN SUM(f.click) / COUNT(f.id) END AS click_rate
+FROM folds LEFT JOIN f ON folds.fold = f.fold GROUP BY folds.fold"""
+
 
 def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One weight per slot of the reference model, plus the intercept."""

@@ -12,6 +12,44 @@ from clickcast.session import new_work_dir
 from clickcast.sources.tables import Tables
 from clickcast.plans.common import reference_model
 
+# Reference SQL (DuckDB, tables as views under their names) stating the
+# expected results of the reports below.
+_FINAL_REPORT_CTE = """final AS (
+  SELECT id, click, reported_at, feed FROM (
+    SELECT id, click, reported_at, feed,
+           row_number() OVER (PARTITION BY id ORDER BY reported_at DESC, click DESC, feed) AS r
+    FROM late_outcomes WHERE click IS NOT NULL) WHERE r = 1)"""
+
+LABELED_REQUESTS_SQL = f"""WITH {_FINAL_REPORT_CTE},
+req AS (SELECT DISTINCT * FROM ad_requests)
+SELECT req.*, f.click, f.reported_at FROM req LEFT JOIN final f ON req.id = f.id"""
+
+OUTCOME_CONFLICTS_SQL = """WITH r AS (SELECT DISTINCT id, click, reported_at, feed FROM late_outcomes WHERE click IS NOT NULL),
+a AS (SELECT id, COUNT(*) AS reports, MIN(click) AS lo, MAX(click) AS hi, MAX(reported_at) AS final_at
+      FROM r GROUP BY id),
+first AS (SELECT id, click FROM (SELECT id, click,
+            row_number() OVER (PARTITION BY id ORDER BY reported_at, click) AS k FROM r) WHERE k = 1),
+last AS (SELECT r.id, MAX(r.click) AS fin, COUNT(DISTINCT r.click) AS kinds
+         FROM r JOIN a ON r.id = a.id AND r.reported_at = a.final_at GROUP BY r.id)
+SELECT a.id, CAST(a.reports AS BIGINT) AS reports, first.click AS first_click, last.fin AS final_click,
+       a.final_at, last.kinds = 2 AS tie_conflict
+FROM a JOIN first ON a.id = first.id JOIN last ON a.id = last.id WHERE a.lo <> a.hi"""
+
+OUTCOME_COVERAGE_SQL = f"""WITH {_FINAL_REPORT_CTE},
+req AS (SELECT DISTINCT id, hour FROM ad_requests),
+req2 AS (SELECT id, hour, CASE WHEN hour >= 0 AND hour % 100 <= 23 THEN
+           try(make_timestamptz(2000 + CAST(floor(hour / 1000000) AS BIGINT), CAST(floor(hour / 10000) AS BIGINT) % 100,
+                                CAST(floor(hour / 100) AS BIGINT) % 100, hour % 100, 0, 0, 'UTC')) END AS start
+         FROM req),
+firsts AS (SELECT id, MIN(reported_at) AS first_at FROM late_outcomes WHERE click IS NOT NULL GROUP BY id)
+SELECT q.hour, CAST(COUNT(*) AS BIGINT) AS requests, CAST(COUNT(f.click) AS BIGINT) AS with_outcome,
+       CAST(SUM(CASE WHEN x.first_at IS NOT NULL AND q.start IS NOT NULL
+                      AND x.first_at <= q.start + INTERVAL 24 HOURS THEN 1 ELSE 0 END) AS BIGINT) AS within_day,
+       CAST(SUM(CASE WHEN f.click = 1 THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+       CASE WHEN COUNT(f.click) > 0 THEN SUM(CASE WHEN f.click = 1 THEN 1 ELSE 0 END) / COUNT(f.click) END
+         AS realized_ctr
+FROM req2 q LEFT JOIN final f ON q.id = f.id LEFT JOIN firsts x ON q.id = x.id GROUP BY q.hour"""
+
 
 
 def write_labeled_requests(spark: SparkSession, tables_dir: str, table_path: str) -> str:

@@ -11,8 +11,98 @@ from clickcast.operators.metrics import auc_by_group
 from clickcast.operators.model import training_rows
 from clickcast.operators.profiling import (column_value_counts, distinct_rows, duplicate_ids,
                                            frequent_values, hourly_ctr, top_value)
+from clickcast.plans.sql_text import cells
+from clickcast.schema import FEATURES, LABELED_COLUMNS
 from clickcast.sources.tables import Tables
 
+# Reference SQL (DuckDB, tables as views under their names) stating the
+# expected results of the reports below.
+DISTINCT_IMPRESSIONS_SQL = "SELECT DISTINCT * FROM ad_impressions"
+
+REPEATED_IDS_SQL = """WITH t AS (
+  SELECT 'impressions' AS source, a.id, a.copies, b.variants
+  FROM (SELECT id, COUNT(*) AS copies FROM ad_impressions GROUP BY id) a
+  JOIN (SELECT id, COUNT(*) AS variants FROM (SELECT DISTINCT * FROM ad_impressions) GROUP BY id) b ON a.id = b.id
+  UNION ALL
+  SELECT 'requests', a.id, a.copies, b.variants
+  FROM (SELECT id, COUNT(*) AS copies FROM ad_requests GROUP BY id) a
+  JOIN (SELECT id, COUNT(*) AS variants FROM (SELECT DISTINCT * FROM ad_requests) GROUP BY id) b ON a.id = b.id)
+SELECT source, id, CAST(copies AS BIGINT) AS copies, variants = 1 AS identical FROM t WHERE copies >= 2"""
+
+HOURLY_CTR_SQL = """WITH d AS (SELECT DISTINCT * FROM ad_impressions)
+SELECT hour, CAST(COUNT(*) AS BIGINT) AS impressions, CAST(COUNT(click) AS BIGINT) AS labeled,
+       CAST(SUM(CASE WHEN click = 1 THEN 1 ELSE 0 END) AS BIGINT) AS clicks,
+       CASE WHEN COUNT(click) > 0 THEN SUM(CASE WHEN click = 1 THEN 1 ELSE 0 END) / COUNT(click) END AS ctr
+FROM d GROUP BY hour"""
+
+FEATURE_VALUE_CTR_SQL = f"""WITH d AS (SELECT DISTINCT * FROM ad_impressions WHERE click IN (0, 1)),
+c AS ({cells('d', 'click')})
+SELECT feature, value, CAST(COUNT(*) AS BIGINT) AS impressions, CAST(SUM(click) AS BIGINT) AS clicks,
+       SUM(click) / COUNT(*) AS ctr
+FROM c GROUP BY feature, value"""
+
+_PROFILED = [n for n, _ in LABELED_COLUMNS if n != "id"]
+
+COLUMN_PROFILE_SQL = f"""WITH n AS (SELECT COUNT(*) AS rows FROM ad_impressions),
+c AS ({cells('ad_impressions', columns=_PROFILED)}),
+nulls AS (SELECT feature, SUM(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS nulls FROM c GROUP BY feature),
+counts AS (SELECT feature, value, COUNT(*) AS k FROM c WHERE value IS NOT NULL GROUP BY feature, value),
+top AS (SELECT feature, value, k, row_number() OVER (PARTITION BY feature ORDER BY k DESC, value) AS r FROM counts),
+dist AS (SELECT feature, COUNT(*) AS d FROM counts GROUP BY feature)
+SELECT x.feature AS column_name, CAST(n.rows AS BIGINT) AS rows, CAST(x.nulls AS BIGINT) AS nulls,
+       CAST(COALESCE(dist.d, 0) AS BIGINT) AS "distinct", top.value AS top_value, CAST(top.k AS BIGINT) AS top_rows,
+       COALESCE(top.k / n.rows, 0.0) AS top_share
+FROM nulls x CROSS JOIN n LEFT JOIN dist ON x.feature = dist.feature
+LEFT JOIN top ON x.feature = top.feature AND top.r = 1"""
+
+DAILY_LABEL_BALANCE_SQL = """WITH r AS (SELECT *, CAST(floor(hour / 100) AS INTEGER) AS day FROM ad_impressions),
+d AS (SELECT day, COUNT(*) AS distinct_rows FROM (SELECT DISTINCT * FROM r) GROUP BY day),
+a AS (SELECT day, COUNT(*) AS rows, SUM(CASE WHEN click = 1 THEN 1 ELSE 0 END) AS clicks,
+             SUM(CASE WHEN click = 0 THEN 1 ELSE 0 END) AS non_clicks,
+             SUM(CASE WHEN click IS NULL THEN 1 ELSE 0 END) AS lost_labels,
+             SUM(CASE WHEN click IS NOT NULL AND click NOT IN (0, 1) THEN 1 ELSE 0 END) AS other_labels
+      FROM r GROUP BY day)
+SELECT a.day, CAST(a.rows AS BIGINT) AS rows, CAST(d.distinct_rows AS BIGINT) AS distinct_rows,
+       CAST(a.clicks AS BIGINT) AS clicks, CAST(a.non_clicks AS BIGINT) AS non_clicks,
+       CAST(a.lost_labels AS BIGINT) AS lost_labels, CAST(a.other_labels AS BIGINT) AS other_labels,
+       CASE WHEN a.clicks + a.non_clicks > 0 THEN a.clicks / (a.clicks + a.non_clicks) END AS click_share
+FROM a JOIN d ON a.day IS NOT DISTINCT FROM d.day"""
+
+
+def _checks_sql(table: str, labeled: bool) -> str:
+    valid_hour = ("try(make_timestamp(2000 + CAST(floor(hour / 1000000) AS BIGINT), "
+                  "CAST(floor(hour / 10000) AS BIGINT) % 100, CAST(floor(hour / 100) AS BIGINT) % 100, "
+                  "hour % 100, 0, 0)) IS NOT NULL AND hour >= 0 AND hour % 100 <= 23")
+    checks = [("id_null", "id IS NULL"),
+              ("id_not_decimal", "id IS NOT NULL AND NOT regexp_full_match(id, '[0-9]{1,20}')"),
+              ("hour_null", "hour IS NULL"),
+              ("hour_invalid", f"hour IS NOT NULL AND NOT ({valid_hour})")]
+    if labeled:
+        checks += [("click_null", "click IS NULL"),
+                   ("click_not_binary", "click IS NOT NULL AND click NOT IN (0, 1)")]
+    parts = [f"SELECT '{table}' AS table_name, '{name}' AS \"check\", "
+             f"CAST(SUM(CASE WHEN {cond} THEN 1 ELSE 0 END) AS BIGINT) AS failing, "
+             f"SUM(CASE WHEN {cond} THEN 1 ELSE 0 END) / COUNT(*) AS share FROM {table}"
+             for name, cond in checks]
+    parts.append(f"SELECT '{table}', 'id_repeated', CAST(COALESCE(SUM(c), 0) AS BIGINT), "
+                 f"COALESCE(SUM(c), 0) / (SELECT COUNT(*) FROM {table}) "
+                 f"FROM (SELECT id, COUNT(*) AS c FROM {table} GROUP BY id HAVING COUNT(*) > 1)")
+    return "\nUNION ALL\n".join(parts)
+
+
+INPUT_CHECKS_SQL = _checks_sql("ad_impressions", True) + "\nUNION ALL\n" + _checks_sql("ad_requests", False)
+
+_INT_FEATURES = [f for f in FEATURES if dict(LABELED_COLUMNS)[f] == "int"]
+
+INT_FEATURE_AUC_SQL = "\nUNION ALL\n".join(f"""SELECT feature, CAST(SUM(pos + neg) AS BIGINT) AS n,
+  CAST(SUM(pos) AS BIGINT) AS positives,
+  CASE WHEN SUM(pos) > 0 AND SUM(neg) > 0
+       THEN SUM(pos * (below + neg / 2.0)) / (SUM(pos) * SUM(neg)) END AS auc
+FROM (SELECT '{f}' AS feature, pos, neg,
+             COALESCE(SUM(neg) OVER (ORDER BY v ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below
+      FROM (SELECT {f} AS v, SUM(click) AS pos, SUM(1 - click) AS neg FROM ad_impressions
+            WHERE click IN (0, 1) AND {f} IS NOT NULL GROUP BY {f})) GROUP BY feature""" for f in _INT_FEATURES)
+
 
 def dedupe_impressions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One copy of each replayed impression row."""

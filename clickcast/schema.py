@@ -81,6 +81,7 @@ class Roles:
     key: str
     label: str
     unused: list[str]
+    blocks: dict[str, int | None] | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -111,7 +112,9 @@ def roles_from_table(roles: DataFrame) -> Roles:
     rows = roles.select("position", "column_name", "data_type", "role", "block").collect()
     rows = sorted(rows, key=lambda r: r["position"])
     columns = [(r["column_name"], r["data_type"]) for r in rows]
-    feats = sorted((r for r in rows if r["role"] == "feature"), key=lambda r: r["block"])
+    # Block order; a feature without a block goes after those with one, by position.
+    feats = sorted((r for r in rows if r["role"] == "feature"),
+                   key=lambda r: (r["block"] is None, r["block"] or 0, r["position"]))
     key = [r["column_name"] for r in rows if r["role"] == "key"]
     label = [r["column_name"] for r in rows if r["role"] == "label"]
     return Roles(
@@ -120,6 +123,7 @@ def roles_from_table(roles: DataFrame) -> Roles:
         key=key[0] if key else ID,
         label=label[0] if label else LABEL,
         unused=[r["column_name"] for r in rows if r["role"] == "unused"],
+        blocks={r["column_name"]: r["block"] for r in feats},
     )
 
 

@@ -13,6 +13,29 @@ from pyspark.sql import functions as F
 
 from clickcast.functions.hashing import md5_prefix32
 
+# Reference SQL (DuckDB, ``events`` as a view) stating the same derivation.
+EVENT_IMPRESSIONS_SQL = """WITH b AS (
+  SELECT event_id AS e, user_id AS u, day(ts) AS d, ts, value,
+         TRY_CAST(regexp_extract(props, '([0-9]+)', 1) AS INTEGER) AS k,
+         CAST(least(floor(value / 40), 6) AS INTEGER) AS pos FROM events)
+SELECT CAST(e AS VARCHAR) AS id,
+  CAST(CASE WHEN CAST('0x' || substr(md5('click:' || CAST(e AS VARCHAR)), 1, 8) AS BIGINT) % 1000
+            < 20 + 30 * (k % 8) + 60 * pos THEN 1 ELSE 0 END AS INTEGER) AS click,
+  CAST(year(ts) % 100 * 1000000 + month(ts) * 10000 + d * 100 + hour(ts) AS INTEGER) AS hour,
+  CAST(1001 + u % 7 AS INTEGER) AS C1, pos AS banner_pos,
+  's' || CAST(k AS VARCHAR) AS site_id, 'sd' || CAST(k % 40 AS VARCHAR) AS site_domain,
+  'sc' || CAST(k % 8 AS VARCHAR) AS site_category, 'a' || CAST(e % 211 AS VARCHAR) AS app_id,
+  'ad' || CAST(e % 211 % 23 AS VARCHAR) AS app_domain, 'ac' || CAST(e % 211 % 23 % 6 AS VARCHAR) AS app_category,
+  'd' || CAST(u AS VARCHAR) AS device_id, 'ip' || CAST(u AS VARCHAR) || '_' || CAST(d AS VARCHAR) AS device_ip,
+  'm' || CAST(u % 60 AS VARCHAR) AS device_model, CAST(u % 4 AS INTEGER) AS device_type,
+  CAST(e % 3 AS INTEGER) AS device_conn_type, CAST(15000 + d * 10 + k % 3 AS INTEGER) AS C14,
+  CAST(CASE WHEN k % 10 = 0 THEN 300 ELSE 320 END AS INTEGER) AS C15,
+  CAST(CASE WHEN k % 10 = 0 THEN 250 ELSE 50 END AS INTEGER) AS C16,
+  CAST(1700 + floor(d / 3) AS INTEGER) AS C17, CAST(k % 4 AS INTEGER) AS C18, CAST(5 + e % 13 AS INTEGER) AS C19,
+  CAST(CASE WHEN e % 2 = 0 THEN -1 ELSE 100000 + k % 20 END AS INTEGER) AS C20,
+  CAST(least(floor(value / 10), 20) AS INTEGER) AS C21
+FROM b"""
+
 
 def impressions_from_events(events: DataFrame) -> DataFrame:
     """The 24-column labeled impression schema, one row per event."""

@@ -31,6 +31,17 @@ from clickcast.operators.vocabulary import (check_vocabulary_size, number_values
 DEFAULT_MAX_VALUES = 2_000_000
 
 
+def spread(df: DataFrame, share: float = 1.0) -> DataFrame:
+    """At least ``share`` partitions per core before heavy per-row work.
+
+    A small table stored as one Parquet row group is read by one task; the
+    encoding and the iterative fit would then use one core. Inputs that
+    already have enough partitions, as any large input does, are left alone.
+    """
+    target = max(1, int(df.sparkSession.sparkContext.defaultParallelism * share))
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 @dataclass
 class FittedEncoder:
     features: list[str]
@@ -69,6 +80,13 @@ class FittedEncoder:
         return spark.createDataFrame(self.slot_rows(), "slot int, feature string, value string")
 
     def _stages(self, spark: SparkSession):
+        cached = self.__dict__.get("_stage_cache")
+        if cached is not None:
+            return cached
+        self.__dict__["_stage_cache"] = self._build_stages(spark)
+        return self.__dict__["_stage_cache"]
+
+    def _build_stages(self, spark: SparkSession):
         active = self.active
         txt = [f"__{f}_txt" for f in active]
         idx = [f"__{f}_idx" for f in active]
@@ -99,6 +117,8 @@ class FittedEncoder:
             return df.withColumn(self.vector_col, array_to_vector(F.array().cast("array<double>")))
         txt, idx, vec, indexers, encoder, assembler = self._stages(spark)
         keep = df.columns
+        if not df.isStreaming:
+            df = spread(df)
         staged = df.select(*keep, *[value_text(f, self.types[f]).alias(t) for f, t in zip(active, txt)])
         for indexer in indexers:
             staged = indexer.transform(staged)
@@ -153,13 +173,13 @@ def fit_encoder(corpus: DataFrame, features: list[str], types: dict[str, str],
     One aggregation counts every (feature, value) at once; the vocabulary
     size is checked before any value is brought to the driver.
     """
-    counts = value_counts(corpus, features, types).persist()
+    counts = value_counts(spread(corpus), features, types).persist()
     try:
         sizes = check_vocabulary_size(counts, max_values)
         vocab = number_values(counts)
         labels: dict[str, list[tuple[int, str]]] = {f: [] for f in features}
         dropped: dict[str, str | None] = {f: None for f in features}
-        for r in vocab.select("feature", "value", "idx").toLocalIterator():
+        for r in vocab.select("feature", "value", "idx").collect():
             if r["idx"] < sizes[r["feature"]] - 1:
                 labels[r["feature"]].append((r["idx"], r["value"]))
             else:

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.operators.encoder import FittedEncoder
+from clickcast.operators.encoder import FittedEncoder, spread
 from clickcast.schema import ModelSettings
 
 # Convergence tolerance of the fits. Tighter than Spark's default 1e-6 so
@@ -61,11 +61,21 @@ def check_two_classes(labeled: DataFrame, label_col: str = "label") -> tuple[int
 
 def fit_model(encoded: DataFrame, settings: ModelSettings, tol: float = FIT_TOL,
               check: bool = True) -> LogisticRegressionModel:
-    """Fit on an encoded frame holding ``label`` and ``features``."""
-    data = encoded.select("label", "features")
-    if check:
-        check_two_classes(data)
-    return make_estimator(settings, tol).fit(data)
+    """Fit on an encoded frame holding ``label`` and ``features``.
+
+    The encoded rows are cached once; the estimator receives a projection of
+    that cache, so it also caches its own blocked instances instead of
+    re-blocking the rows on every iteration.
+    """
+    # Each iteration also pays a fixed cost per task, so the fit uses fewer
+    # partitions than the per-row encoding when the input is small.
+    cached = spread(encoded.select("label", "features"), 0.5).persist()
+    try:
+        if check:
+            check_two_classes(cached)
+        return make_estimator(settings, tol).fit(cached.select("label", "features"))
+    finally:
+        cached.unpersist()
 
 
 def encode_training(encoder: FittedEncoder, rows: DataFrame, label_col: str = "click") -> DataFrame:

@@ -108,8 +108,11 @@ class FittedEncoder:
         assembler = VectorAssembler(inputCols=vec, outputCol=self.vector_col, handleInvalid="error")
         return txt, idx, vec, indexers, encoder, assembler
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        """``df`` plus the sparse ``features`` vector (a narrow, shuffle-free projection)."""
+    def transform(self, df: DataFrame, share: float = 1.0) -> DataFrame:
+        """``df`` plus the sparse ``features`` vector (a narrow, shuffle-free projection).
+
+        A small input is first spread to ``share`` partitions per core.
+        """
         spark = df.sparkSession
         active = self.active
         if not active:
@@ -118,7 +121,7 @@ class FittedEncoder:
         txt, idx, vec, indexers, encoder, assembler = self._stages(spark)
         keep = df.columns
         if not df.isStreaming:
-            df = spread(df)
+            df = spread(df, share)
         staged = df.select(*keep, *[value_text(f, self.types[f]).alias(t) for f, t in zip(active, txt)])
         for indexer in indexers:
             staged = indexer.transform(staged)

@@ -19,13 +19,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.operators.encoder import FittedEncoder, spread
+from clickcast.operators.encoder import FittedEncoder
 from clickcast.schema import ModelSettings
+from clickcast.session import written
 
 # Convergence tolerance of the fits. Tighter than Spark's default 1e-6 so
 # that fitted weights sit at the optimum of the objective, not near it.
 FIT_TOL = 1e-9
 
+# Partitions per core for the training rows of a small input.
+FIT_SHARE = 0.5
+
 
 class SingleClassError(ValueError):
     """Training rows hold only one outcome, so no model can be fitted."""
@@ -60,27 +64,28 @@ def check_two_classes(labeled: DataFrame, label_col: str = "label") -> tuple[int
 
 
 def fit_model(encoded: DataFrame, settings: ModelSettings, tol: float = FIT_TOL,
-              check: bool = True) -> LogisticRegressionModel:
+              check: bool = True, is_written: bool = False) -> LogisticRegressionModel:
     """Fit on an encoded frame holding ``label`` and ``features``.
 
-    The encoded rows are cached once; the estimator receives a projection of
-    that cache, so it also caches its own blocked instances instead of
-    re-blocking the rows on every iteration.
+    The encoded rows are written once to the checkpoint folder (unless the
+    caller already did, ``is_written``); the estimator reads that copy,
+    caches its own blocked instances and runs every iteration over them.
     """
-    # Each iteration also pays a fixed cost per task, so the fit uses fewer
-    # partitions than the per-row encoding when the input is small.
-    cached = spread(encoded.select("label", "features"), 0.5).persist()
-    try:
-        if check:
-            check_two_classes(cached)
-        return make_estimator(settings, tol).fit(cached.select("label", "features"))
-    finally:
-        cached.unpersist()
+    data = encoded.select("label", "features")
+    if not is_written:
+        data = written(data)
+    if check:
+        check_two_classes(data)
+    return make_estimator(settings, tol).fit(data)
 
 
 def encode_training(encoder: FittedEncoder, rows: DataFrame, label_col: str = "click") -> DataFrame:
-    """Encoded training rows: ``label`` (explicit positive class) and ``features``."""
-    return encoder.transform(rows.select(F.col(label_col), *encoder.features)) \
+    """Encoded training rows: ``label`` (explicit positive class) and ``features``.
+
+    Each fit iteration pays a fixed cost per task, so small inputs are spread
+    over half the cores only.
+    """
+    return encoder.transform(rows.select(F.col(label_col), *encoder.features), FIT_SHARE) \
         .select(positive_label(F.col(label_col)).alias("label"), "features")
 
 

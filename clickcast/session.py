@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -31,3 +31,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make RDD/DataFrame ``checkpoint()`` use the configured shared folder."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(work_root(spark) + "/rdd-checkpoints")
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written below the shared checkpoint folder.
+
+    Later passes over it (the passes of an iterative fit, one fit per fold)
+    read the written rows instead of recomputing the lineage, and losing an
+    executor costs a re-read instead of a recomputation.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -98,12 +98,50 @@ def slot_table(vocab: DataFrame, layout: DataFrame) -> DataFrame:
             .select("feature", "value", "idx", (F.col("offset") + F.col("idx")).cast("int").alias("slot")))
 
 
-def row_slots(df: DataFrame, key_cols: list[str], slots: DataFrame, features: list[str],
-              types: dict[str, str]) -> DataFrame:
-    """Active slots per row: ``key_cols..., feature, value, slot`` (slot null when none).
-
-    The join to the slot table is an equi-join on (feature, value); Spark picks
-    a broadcast when the table is small and a shuffle join when it is not.
+# Per-value tables with at most this many rows are broadcast to the cell join.
+BROADCAST_MAX_VALUES = 1_000_000
+# Beyond that bound, the cells of this many most frequent values of each feature
+# are spread over SALT_BUCKETS shuffle keys instead of one.
+HOT_VALUES_PER_FEATURE = 64
+SALT_BUCKETS = 32
+
+
+def hot_values(vocab: DataFrame, per_feature: int = HOT_VALUES_PER_FEATURE) -> DataFrame:
+    """``feature, value`` of the most frequent values of each feature (at most ``per_feature`` each)."""
+    return vocab.where(F.col("idx") < per_feature).select("feature", "value")
+
+
+def lookup_values(cells: DataFrame, table: DataFrame, n_values: int, hot: DataFrame,
+                  how: str = "left", max_broadcast: int = BROADCAST_MAX_VALUES,
+                  buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join long-form cells ``..., feature, value`` with a table keyed by (feature, value).
+
+    ``n_values`` is the table's row count, known from the vocabulary sizes, so
+    the table is broadcast only below a checked bound. Above it both sides
+    shuffle on (feature, value, salt). ``hot`` is a bounded table of frequent
+    (feature, value) keys: their cells get a salt from a hash of the input
+    partition and the cell row, and their table rows are copied to every salt,
+    so one value holding a large share of the rows is split over ``buckets``
+    tasks. Every other key has salt 0. Each cell meets exactly the table rows it
+    would meet in the plain join, so the result is the same.
     """
+    keys = ["feature", "value"]
+    if n_values <= max_broadcast:
+        return cells.join(F.broadcast(table), keys, how)
+    flagged = F.broadcast(hot.select(*keys).distinct().withColumn("_hot", F.lit(True)))
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in cells.columns]), F.lit(buckets))
+    salted_cells = (cells.join(flagged, keys, "left")
+                    .withColumn("_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("int"))
+                    .drop("_hot"))
+    salted_table = (table.join(flagged, keys, "left")
+                    .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
+                                                   .otherwise(F.array(F.lit(0)))))
+                    .drop("_hot"))
+    return salted_cells.join(salted_table, [*keys, "_salt"], how).drop("_salt")
+
+
+def row_slots(df: DataFrame, key_cols: list[str], vocab: DataFrame, slots: DataFrame, n_slots: int,
+              features: list[str], types: dict[str, str]) -> DataFrame:
+    """Active slots per row: ``key_cols..., feature, value, slot`` (slot null when none)."""
     cells = feature_cells(df, features, types, keep=key_cols)
-    return cells.join(slots.select("feature", "value", "slot"), ["feature", "value"], "left")
+    return lookup_values(cells, slots.select("feature", "value", "slot"), n_slots, hot_values(vocab))

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from clickcast.functions.text import normal_form, value_text
 from clickcast.operators.encoder import DEFAULT_MAX_VALUES, active_slots, fit_encoder
 from clickcast.operators.model import training_rows
-from clickcast.operators.vocabulary import (check_vocabulary_size, feature_cells, layout_frame,
-                                            number_values, slot_table, value_counts, vocabulary)
+from clickcast.operators.vocabulary import (check_vocabulary_size, feature_cells, hot_values, layout_frame,
+                                            lookup_values, number_values, slot_table, value_counts,
+                                            vocabulary)
 from clickcast.plans.common import feature_corpus, shared_encoder
 from clickcast.plans.sql_text import FEATURE_LIST, VOCABULARY_CTE, cells
+from clickcast.session import written
 from clickcast.sources.tables import Tables
 
 # Reference SQL (DuckDB, tables as views under their names) stating the
@@ -98,7 +100,12 @@ def vocabulary_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sized_vocabulary(t: Tables, max_values: int | None = DEFAULT_MAX_VALUES):
-    counts = value_counts(_corpus(t), t.roles.features, t.roles.types)
+    """The numbered vocabulary and its per-feature sizes from one pass over the corpus.
+
+    The value counts are written once, so the size check and the numbering
+    read them instead of scanning the corpus twice.
+    """
+    counts = written(value_counts(_corpus(t), t.roles.features, t.roles.types))
     sizes = check_vocabulary_size(counts, max_values)
     return number_values(counts), sizes
 
@@ -106,9 +113,9 @@ def _sized_vocabulary(t: Tables, max_values: int | None = DEFAULT_MAX_VALUES):
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, feature, idx`` for every impression row and feature (idx null for a null cell)."""
     t = Tables(spark, tables_dir)
-    vocab = vocabulary(_corpus(t), t.roles.features, t.roles.types)
+    vocab, sizes = _sized_vocabulary(t, max_values=None)
     cells = feature_cells(t.impressions, t.roles.features, t.roles.types, keep=["id"])
-    return (cells.join(vocab.select("feature", "value", "idx"), ["feature", "value"], "left")
+    return (lookup_values(cells, vocab.select("feature", "value", "idx"), sum(sizes.values()), hot_values(vocab))
             .select("id", "feature", "idx"))
 
 
@@ -128,8 +135,8 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab, sizes = _sized_vocabulary(t)
     layout = layout_frame(spark, sizes, t.roles.features)
     cells = feature_cells(t.impressions, t.roles.features, t.roles.types, keep=["id"])
-    j = (cells.join(vocab.select("feature", "value", "idx"), ["feature", "value"], "left")
-         .join(layout.select("feature", "k", "width"), "feature"))
+    j = (lookup_values(cells, vocab.select("feature", "value", "idx"), sum(sizes.values()), hot_values(vocab))
+         .join(F.broadcast(layout.select("feature", "k", "width")), "feature"))
     return j.select("id", "feature",
                     F.when(F.col("idx") < F.col("k") - 1, F.col("idx")).cast("int").alias("slot"),
                     F.col("width").cast("int").alias("width"))

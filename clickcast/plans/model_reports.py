@@ -127,8 +127,9 @@ def model_optimality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The gradient of weight j is (1/n) * sum over rows with slot j active of
     (p - y), plus reg_param * s_j^2 * w_j; of the intercept, the mean of (p - y).
-    Rows are scored by the model, then the per-slot sums come from one join
-    of the feature cells with the slot table and one aggregation.
+    Rows are scored by the model, the residuals are summed per feature value
+    (partial aggregation map-side, so a frequent value costs no more than a
+    rare one), and only those sums are joined with the slot table.
     """
     t = Tables(spark, tables_dir)
     r = t.roles
@@ -145,9 +146,9 @@ def model_optimality_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         resid = (F.col("p") - F.col("click")).alias("r")
         cells = feature_cells(scored.select("click", "p", *r.features), r.features, r.types,
                               keep=["click", "p"])
-        per_slot = (cells.join(slots.select("feature", "value", "slot", "weight"), ["feature", "value"])
-                    .groupBy("slot", "weight")
-                    .agg(F.sum(F.col("p") - F.col("click")).alias("g"), F.count(F.lit(1)).alias("m")))
+        per_value = (cells.where(F.col("value").isNotNull()).groupBy("feature", "value")
+                     .agg(F.sum(F.col("p") - F.col("click")).alias("g"), F.count(F.lit(1)).alias("m")))
+        per_slot = per_value.join(slots.select("feature", "value", "slot", "weight"), ["feature", "value"])
         n = float(n_rows)
         s2 = F.col("m") * (n - F.col("m")) / (n * (n - 1))
         grads = per_slot.select((F.col("g") / n + lam * s2 * F.col("weight")).alias("grad"),

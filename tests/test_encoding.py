@@ -1,10 +1,11 @@
 """Vocabulary order, slot layout and the handling of rare, unseen and null values."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickcast.operators.encoder import active_slots, fit_encoder
 from clickcast.operators.vocabulary import VocabularyTooLarge
-from clickcast.operators.vocabulary import vocabulary
+from clickcast.operators.vocabulary import feature_cells, hot_values, lookup_values, vocabulary
 
 
 def test_vocabulary_order_counts_then_text(spark):
@@ -62,3 +63,26 @@ def test_unseen_count(spark):
     df = spark.createDataFrame([("a", 1), ("b", 3), ("z", None), (None, 9)], "s string, n int")
     got = [r["unseen"] for r in enc.with_unseen_count(df).collect()]
     assert got == [0, 1, 1, 1]
+
+
+def _lookup_case(spark):
+    # One value holds most rows, one row is repeated, cells and the table hold nulls,
+    # and one value is missing from the table.
+    rows = [(i, "hot", i % 3) for i in range(40)] + [(100, "b", 1), (100, "b", 1), (101, None, 2),
+                                                       (102, "c", None), (103, "gone", 0)]
+    df = spark.createDataFrame(rows, "id int, s string, x int").repartition(3)
+    types = {"s": "string", "x": "int"}
+    vocab = vocabulary(df.where(F.col("s") != "gone"), ["s", "x"], types)
+    cells = feature_cells(df, ["s", "x"], types, keep=["id"])
+    table = vocab.select("feature", "value", "idx")
+    return cells, table, vocab
+
+
+@pytest.mark.parametrize("max_broadcast", [10**6, 0])
+def test_value_lookup_matches_plain_join(spark, max_broadcast):
+    cells, table, vocab = _lookup_case(spark)
+    want = sorted(map(tuple, cells.join(table, ["feature", "value"], "left")
+                      .select("id", "feature", "value", "idx").collect()), key=repr)
+    got = lookup_values(cells, table, table.count(), hot_values(vocab, per_feature=1),
+                        max_broadcast=max_broadcast, buckets=4)
+    assert sorted(map(tuple, got.select("id", "feature", "value", "idx").collect()), key=repr) == want

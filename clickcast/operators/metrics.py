@@ -130,7 +130,7 @@ def auc_confidence(df: DataFrame, score: str, positive: Column, z: float = 1.959
                 F.first("P").alias("m"), F.first("N").alias("k"))
     totals = df.agg(F.coalesce(F.sum(positive.cast("int")), F.lit(0)).cast("bigint").alias("positives"),
                     F.count(F.lit(1)).cast("bigint").alias("rows"))
-    j = totals.withColumn("one", F.lit(1)).join(agg.withColumn("one", F.lit(1)), "one")
+    j = totals.withColumn("one", F.lit(1)).join(F.broadcast(agg.withColumn("one", F.lit(1))), "one")
     m, k = F.col("positives").cast("double"), (F.col("rows") - F.col("positives")).cast("double")
     auc = F.col("sv") / m
     var_v = (F.col("svv") - m * auc * auc) / (m - 1)

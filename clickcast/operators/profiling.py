@@ -75,7 +75,7 @@ def frequent_values(df: DataFrame, columns: list[str], types: dict[str, str],
     cells = wide.unpivot([], columns, "column_name", "value").where(F.col("value").isNotNull())
     counted = (cells.join(F.broadcast(cand_df), ["column_name", "value"], "left_semi")
                .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
-    return (counted.withColumn("one", F.lit(1)).join(n_rows.withColumn("one", F.lit(1)), "one")
+    return (counted.withColumn("one", F.lit(1)).join(F.broadcast(n_rows.withColumn("one", F.lit(1))), "one")
             .where(F.col("rows") >= F.lit(min_share) * F.col("N"))
             .select("column_name", "value", F.col("rows").cast("bigint"),
                     (F.col("rows") / F.col("N")).alias("share")))

@@ -202,7 +202,7 @@ def standardization_scales(spark: SparkSession, tables_dir: str) -> DataFrame:
     active = value_counts(train, r.features, r.types).withColumnRenamed("n", "active")
     n = train.agg(F.count(F.lit(1)).alias("rows"))
     j = (slots.join(active, ["feature", "value"], "left").withColumn("one", F.lit(1))
-         .join(n.withColumn("one", F.lit(1)), "one")
+         .join(F.broadcast(n.withColumn("one", F.lit(1))), "one")
          .select("slot", "feature", "value",
                  F.coalesce(F.col("active"), F.lit(0)).cast("bigint").alias("active"), "rows"))
     m, rows = F.col("active").cast("double"), F.col("rows").cast("double")

@@ -80,17 +80,16 @@ def logistic_fit_one_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = training_rows(t.impressions).where(F.col("site_category").isNotNull())
     per = rows.groupBy(F.col("site_category").alias("value")).agg(
         F.count(F.lit(1)).alias("rows"), F.sum(F.col("click")).cast("bigint").alias("clicks"))
-    # One row per site category: the vocabulary order over a small aggregate.
-    order = Window.orderBy(F.col("rows").desc(), F.col("value").asc())
-    per = per.withColumn("idx", F.row_number().over(order) - 1)
-    per = per.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy()))
     rate = F.col("clicks") / F.col("rows")
     logit = F.when((rate > 0) & (rate < 1), F.log(rate / (1 - rate)))
     per = per.withColumn("logit", logit)
-    base = per.where(F.col("idx") == F.col("k") - 1).select(F.col("logit").alias("b"))
-    j = per.withColumn("one", F.lit(1)).join(base.withColumn("one", F.lit(1)), "one")
+    # The dropped value is last in vocabulary order (fewest rows, then largest
+    # text): one global aggregate finds it without sorting all values in one task.
+    base = per.agg(F.max_by(F.struct(F.col("value").alias("dropped"), F.col("logit").alias("b")),
+                            F.struct(-F.col("rows"), F.col("value"))).alias("d")).select("d.*")
+    j = per.withColumn("one", F.lit(1)).join(F.broadcast(base.withColumn("one", F.lit(1))), "one")
     return j.select("value", F.col("rows").cast("bigint"), "clicks", rate.alias("probability"),
-                    F.when(F.col("idx") < F.col("k") - 1, F.col("logit") - F.col("b")).alias("weight"))
+                    F.when(F.col("value") != F.col("dropped"), F.col("logit") - F.col("b")).alias("weight"))
 
 
 def _request_scores(t: Tables, rows: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
@@ -117,7 +116,7 @@ def threshold_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     rates = (train.where(F.col("site_category").isNotNull()).groupBy("site_category")
              .agg((F.sum("click") / F.count(F.lit(1))).alias("rate")))
     j = (t.requests.select("id", "site_category").join(rates, "site_category", "left")
-         .withColumn("one", F.lit(1)).join(overall.withColumn("one", F.lit(1)), "one"))
+         .withColumn("one", F.lit(1)).join(F.broadcast(overall.withColumn("one", F.lit(1))), "one"))
     p = F.coalesce(F.col("rate"), F.col("overall"))
     return j.select("id", p.alias("p"), F.when(p > F.lit(cut), 1).otherwise(0).alias("prediction"))
 
@@ -210,7 +209,7 @@ def score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = s.agg(F.count(F.lit(1)).cast("bigint").alias("n"),
                 F.percentile_approx("probability", QUANTILES, 10000).alias("v"))
     qs = spark.createDataFrame([(i, q) for i, q in enumerate(QUANTILES)], "i int, q double")
-    return (qs.withColumn("one", F.lit(1)).join(agg.withColumn("one", F.lit(1)), "one")
+    return (qs.withColumn("one", F.lit(1)).join(F.broadcast(agg.withColumn("one", F.lit(1))), "one")
             .select("q", "n", F.get(F.col("v"), F.col("i")).alias("value")))
 
 

@@ -133,7 +133,7 @@ def ctr_job_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     try:
         a = auc_summary(j, "probability", F.col("click") == 1)
         ll = j.agg(F.avg(log_loss_term(F.col("click").cast("double"), F.col("probability"))).alias("log_loss"))
-        out = a.withColumn("one", F.lit(1)).join(ll.withColumn("one", F.lit(1)), "one")
+        out = a.withColumn("one", F.lit(1)).join(F.broadcast(ll.withColumn("one", F.lit(1))), "one")
         rows = out.select("n", "positives", "auc", "log_loss").collect()
     finally:
         j.unpersist()

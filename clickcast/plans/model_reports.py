@@ -11,7 +11,7 @@ from clickcast.operators.metrics import log_loss_term
 from clickcast.operators.model import training_rows, weights_frame
 from clickcast.operators.outcomes import distinct_requests
 from clickcast.operators.tuning import stage_params
-from clickcast.operators.vocabulary import feature_cells
+from clickcast.operators.vocabulary import HOT_VALUES_PER_FEATURE, feature_cells, lookup_values
 from clickcast.plans.common import fit_click_model, reference_model, reference_settings
 from clickcast.sources.tables import Tables
 
@@ -229,10 +229,15 @@ def score_contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = reference_model(t)
     req = distinct_requests(t.requests)
     scores = fitted.score(req, ["id"]).select("id", F.col("probability").alias("click"))
-    weights = weights_frame(spark, fitted.encoder, fitted.model).where(F.col("slot").isNotNull())
+    enc = fitted.encoder
+    weights = weights_frame(spark, enc, fitted.model).where(F.col("slot").isNotNull())
     blocks = spark.createDataFrame([(f, i) for i, f in enumerate(r.features)], "feature string, block int")
-    cells = feature_cells(req, r.features, r.types, keep=["id"]).join(blocks, "feature")
-    contrib = (cells.join(weights.select("feature", "value", "weight"), ["feature", "value"], "left")
+    cells = feature_cells(req, r.features, r.types, keep=["id"]).join(F.broadcast(blocks), "feature")
+    # Slots within a block follow the vocabulary order, so the first ones hold the most frequent values.
+    offsets = enc.offsets()
+    hot = spark.createDataFrame([(f, v) for s, f, v in enc.slot_rows() if s - offsets[f] < HOT_VALUES_PER_FEATURE],
+                                "feature string, value string")
+    contrib = (lookup_values(cells, weights.select("feature", "value", "weight"), enc.width, hot)
                .withColumn("c", F.coalesce(F.col("weight"), F.lit(0.0))))
     best = contrib.groupBy("id").agg(F.max_by(F.struct("feature", "value", "c"),
                                               F.struct(F.col("c"), (-F.col("block")).alias("nb"))).alias("b"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,11 +13,16 @@ def work_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Jobs
     write their intermediate tables, stream checkpoints and result folders
-    below it so that they survive the loss of an executor.
+    below it so that they survive the loss of an executor. A session with a
+    local master, where all tasks share one disk, gets a new temporary folder
+    when neither is set; on a cluster that is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="clickcast-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise ValueError("set spark.checkpoint.dir to a shared folder before running this job")
     return root.rstrip("/")

@@ -60,17 +60,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
-def hashed_words(texts: pa.Array, table: tuple[np.ndarray, np.ndarray],
-                 beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all rows in order, and the index of each row's first word (and one past the last).
-
-    With ``beginnings`` the hashes have a column for the whole words and one
-    for each given number of bytes that words begin with.
-    """
-    data, rows = text_bytes(texts)
-    if not len(data):
-        return np.zeros((0, 1 + len(beginnings)) if beginnings else 0, np.uint64), np.zeros(len(rows), np.int64)
-    kinds, codes = table
+def word_spans(data: np.ndarray, rows: np.ndarray, kinds: np.ndarray,
+               longest: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends; with ``longest``, longer words are cut into stretches of so many bytes."""
     kind = kinds[data]
     new = np.empty(len(data), bool)
     new[0] = True
@@ -80,12 +72,35 @@ def hashed_words(texts: pa.Array, table: tuple[np.ndarray, np.ndarray],
     ends = np.append(starts[1:], len(data))
     is_word = kind[starts] > 0
     starts, ends = starts[is_word], ends[is_word]
+    if longest:
+        parts = -(-(ends - starts) // longest)
+        nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        starts, ends = np.repeat(starts, parts) + nth * longest, np.repeat(ends, parts)
+        ends = np.minimum(starts + longest, ends)
+    return starts, ends
+
+
+def span_hashes(data: np.ndarray, codes: np.ndarray, starts: np.ndarray, *ends: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the bytes from ``starts`` to each of the given ends."""
     up, down = _powers(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * up, out=total[1:])
-    parts = [(total[stop] - total[starts]) * down[starts]
-             for stop in (ends, *(np.minimum(starts + b, ends) for b in beginnings))]
-    return mixed(np.stack(parts, 1) if beginnings else parts[0]), np.searchsorted(starts, rows)
+    return [mixed((total[stop] - total[starts]) * down[starts]) for stop in ends]
+
+
+def hashed_words(texts: pa.Array, table: tuple[np.ndarray, np.ndarray],
+                 beginnings: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all rows in order, and the index of each row's first word (and one past the last).
+
+    With ``beginnings`` the hashes have a column for the whole words and one
+    for each given number of bytes that words begin with.
+    """
+    data, rows = text_bytes(texts)
+    if not len(data):
+        return np.zeros((0, 1 + len(beginnings)) if beginnings else 0, np.uint64), np.zeros(len(rows), np.int64)
+    starts, ends = word_spans(data, rows, table[0])
+    parts = span_hashes(data, table[1], starts, ends, *(np.minimum(starts + b, ends) for b in beginnings))
+    return np.stack(parts, 1) if beginnings else parts[0], np.searchsorted(starts, rows)
 
 
 def windows(words: np.ndarray, first: np.ndarray, size: int,

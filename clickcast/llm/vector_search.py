@@ -32,8 +32,8 @@ Network = list[np.ndarray]
 def nearest(vectors: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
     """Indices of the ``count`` vectors with the largest dot product with each query, half the squared length taken off."""
     half = (vectors ** 2).sum(1) / 2
-    found = [np.argpartition(half - some @ vectors.T, count - 1)[:, :count]
-             for some in np.array_split(queries, -(-len(queries) // 500))]
+    found = [np.argpartition(half - some @ vectors.T, count - 1)[:, :count].copy()
+             for some in np.array_split(queries, -(-len(queries) // 200))]
     return np.concatenate(found)
 
 
@@ -163,7 +163,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame) -> DataFrame:
     if common is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     vectors, queries = (df.where(F.size("vector") == common["n"]) for df in (vectors, queries))
-    drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).toArrow()["vector"].combine_chunks()
+    ids = vectors.select("vec_id").distinct().orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS)
+    drawn = (vectors.join(F.broadcast(ids), "vec_id").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+             .toArrow().sort_by("vec_id")["vector"].combine_chunks())
     network, visits = (fit_partition(_matrix(drawn)) if len(drawn) > PARTS * GRAPH_NEIGHBOURS else (None, 1))
 
     def parts_of(count: int) -> Column:

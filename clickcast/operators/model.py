@@ -14,6 +14,8 @@ training vectors; only the coefficient vector lives on the driver.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,9 @@ from clickcast.session import written
 # that fitted weights sit at the optimum of the objective, not near it.
 FIT_TOL = 1e-9
 
+# Fits run until they converge; this only ends one that never would, with a warning.
+FIT_MAX_ITER = 2000
+
 # Partitions per core for the training rows of a small input.
 FIT_SHARE = 0.5
 
@@ -50,7 +55,7 @@ def make_estimator(settings: ModelSettings, tol: float = FIT_TOL,
     return LogisticRegression(
         featuresCol=features_col, labelCol=label_col, family="binomial",
         regParam=settings.reg_param, elasticNetParam=settings.elastic_net,
-        maxIter=settings.max_iter, tol=tol, threshold=settings.threshold,
+        maxIter=FIT_MAX_ITER, tol=tol, threshold=settings.threshold,
         fitIntercept=True, standardization=True, aggregationDepth=2)
 
 
@@ -76,7 +81,10 @@ def fit_model(encoded: DataFrame, settings: ModelSettings, tol: float = FIT_TOL,
         data = written(data)
     if check:
         check_two_classes(data)
-    return make_estimator(settings, tol).fit(data)
+    model = make_estimator(settings, tol).fit(data)
+    if model.hasSummary and model.summary.totalIterations >= FIT_MAX_ITER:
+        warnings.warn(f"the fit stopped after {FIT_MAX_ITER} iterations, before it converged")
+    return model
 
 
 def encode_training(encoder: FittedEncoder, rows: DataFrame, label_col: str = "click") -> DataFrame:

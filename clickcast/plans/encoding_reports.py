@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcast.functions.text import normal_form, value_text
-from clickcast.operators.encoder import DEFAULT_MAX_VALUES, active_slots, fit_encoder
+from clickcast.operators.encoder import active_slots, fit_encoder
 from clickcast.operators.model import training_rows
 from clickcast.operators.vocabulary import (check_vocabulary_size, feature_cells, hot_values, layout_frame,
                                             lookup_values, number_values, slot_table, value_counts,
@@ -99,21 +99,21 @@ def vocabulary_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vocabulary(_corpus(t), t.roles.features, t.roles.types)
 
 
-def _sized_vocabulary(t: Tables, max_values: int | None = DEFAULT_MAX_VALUES):
+def _sized_vocabulary(t: Tables):
     """The numbered vocabulary and its per-feature sizes from one pass over the corpus.
 
     The value counts are written once, so the size check and the numbering
     read them instead of scanning the corpus twice.
     """
     counts = written(value_counts(_corpus(t), t.roles.features, t.roles.types))
-    sizes = check_vocabulary_size(counts, max_values)
+    sizes = check_vocabulary_size(counts, None)
     return number_values(counts), sizes
 
 
 def category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, feature, idx`` for every impression row and feature (idx null for a null cell)."""
     t = Tables(spark, tables_dir)
-    vocab, sizes = _sized_vocabulary(t, max_values=None)
+    vocab, sizes = _sized_vocabulary(t)
     cells = feature_cells(t.impressions, t.roles.features, t.roles.types, keep=["id"])
     return (lookup_values(cells, vocab.select("feature", "value", "idx"), sum(sizes.values()), hot_values(vocab))
             .select("id", "feature", "idx"))
@@ -129,6 +129,23 @@ def unseen_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("feature", "value", F.col("n").cast("bigint")))
 
 
+def unseen_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request hour and feature, the share of requests whose value never occurs in the training rows.
+
+    Cells are counted per value before they meet the vocabulary, so a frequent
+    value costs one row per hour. A rising share says that a refit is due.
+    """
+    t = Tables(spark, tables_dir)
+    r = t.roles
+    seen = value_counts(t.impressions, r.features, r.types).select("feature", "value", F.lit(True).alias("seen"))
+    cells = (feature_cells(t.requests, r.features, r.types, keep=["hour"])
+             .groupBy("hour", "feature", "value").agg(F.count(F.lit(1)).alias("n")))
+    unseen = F.sum(F.when(F.col("value").isNotNull() & F.col("seen").isNull(), F.col("n")).otherwise(0))
+    return (cells.join(seen, ["feature", "value"], "left").groupBy("hour", "feature")
+            .agg(F.sum("n").alias("requests"), unseen.alias("unseen"))
+            .withColumn("share", F.col("unseen") / F.col("requests")))
+
+
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, feature, slot, width``: slot within the feature's block, null for the last value and null."""
     t = Tables(spark, tables_dir)
@@ -170,7 +187,7 @@ def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     # One row per distinct outcome value: a window over this aggregate is tiny.
     order = Window.orderBy(F.col("n").desc(), F.col("click").cast("string").asc())
     classes = classes.select("click", (F.row_number().over(order) - 1).cast("double").alias("freq_label"))
-    return (rows.join(classes, "click")
+    return (rows.join(F.broadcast(classes), "click")  # a row for each outcome
             .select("id", "click", "freq_label",
                     F.when(F.col("click") == 1, 1.0).otherwise(0.0).alias("label")))
 

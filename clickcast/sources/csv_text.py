@@ -2,7 +2,7 @@
 
 Two readers:
 
-* positional -- the reference reader's behaviour: the header is skipped
+* positional -- the header is skipped
   and its names ignored, field k binds to schema column k, missing
   trailing fields are null, extra fields are dropped, bad integers are null;
 * strict -- the header must name every expected column exactly once (any
@@ -19,9 +19,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of the
-# line, i.e. a comma that is not inside a quoted field.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field in double quotes, where a doubled quote stands for one quote.
+QUOTED = r'"(?:[^"]++|"")*+"'
+# What stands between commas; only a quote that opens a field protects commas, up to the one that ends it.
+FIELD = rf'(?s)(?:^|(?<=,))(?:{QUOTED}(?=,|\z)|[^,]*+)'
 
 INT_PATTERN = r"^-?[0-9]+$"
 
@@ -42,9 +43,9 @@ def split_fields(text: Column) -> Column:
     A field written as "..." keeps the commas inside it, and a doubled quote
     inside it stands for one quote.
     """
-    parts = F.split(text, FIELD_SPLIT, -1)
+    parts = F.regexp_extract_all(text, F.lit(FIELD), F.lit(0))
     return F.transform(parts, lambda x: F.when(
-        x.rlike(r'^".*"$') & (F.length(x) >= 2),
+        x.rlike(rf'^{QUOTED}\z'),
         F.regexp_replace(F.substring(x, F.lit(2), F.length(x) - 2), '""', '"')).otherwise(x))
 
 

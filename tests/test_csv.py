@@ -24,6 +24,15 @@ def test_positional_reader(spark):
         ("6", None, "e"), ("7", None, "f"), ("8", None, "g"), ("9", None, "h")]
 
 
+def test_only_an_opening_quote_protects_commas(spark):
+    # Made-up lines with stray, doubled and unclosed quotes.
+    texts = ['1,5" tube,x', '"a,b",c', '"say ""hi"", you",,', 'x,"open,y', '"a"b,c', ',', '""', 'p,"q,r" ,s']
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in rows.select(csv_text.split_fields(rows["text"])).collect()] == [
+        ["1", '5" tube', "x"], ["a,b", "c"], ['say "hi", you', "", ""], ["x", '"open', "y"], ['"a"b', "c"], ["", ""], [""],
+        ["p", '"q', 'r" ', "s"]]
+
+
 def test_strict_reader_binds_by_header_and_quarantines(spark):
     lines = _lines(spark, "train/b.csv", ["s,id,n", "x,1,5", "y,,6", "z,3,1e3", "w,4", "v,5,7,8", ""]) \
         .unionByName(_lines(spark, "train/c.csv", ["id,n", "1,2"]))

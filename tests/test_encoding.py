@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from clickcast.operators.encoder import active_slots, fit_encoder
 from clickcast.operators.vocabulary import VocabularyTooLarge
 from clickcast.operators.vocabulary import feature_cells, hot_values, lookup_values, vocabulary
+from clickcast.plans import encoding_reports
+from clickcast.sources.tables import Tables
 
 
 def test_vocabulary_order_counts_then_text(spark):
@@ -86,3 +88,15 @@ def test_value_lookup_matches_plain_join(spark, max_broadcast):
     got = lookup_values(cells, table, table.count(), hot_values(vocab, per_feature=1),
                         max_broadcast=max_broadcast, buckets=4)
     assert sorted(map(tuple, got.select("id", "feature", "value", "idx").collect()), key=repr) == want
+
+
+def test_unseen_share_adds_up_to_unseen_values(spark, odd_dir):
+    shares = encoding_reports.unseen_share_by_hour(spark, odd_dir).collect()
+    unseen = {}
+    for r in encoding_reports.unseen_categories(spark, odd_dir).collect():
+        unseen[r["feature"]] = unseen.get(r["feature"], 0) + r["n"]
+    hours = {r["hour"]: r["count"] for r in Tables(spark, odd_dir).requests.groupBy("hour").count().collect()}
+    assert len(shares) == 18 * len(hours)
+    assert all(r["requests"] == hours[r["hour"]] and r["share"] == r["unseen"] / r["requests"] for r in shares)
+    for feature in {r["feature"] for r in shares}:
+        assert sum(r["unseen"] for r in shares if r["feature"] == feature) == unseen.get(feature, 0)

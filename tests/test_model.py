@@ -10,6 +10,7 @@ from clickcast.operators.metrics import auc_summary, log_loss_summary
 from clickcast.operators.model import SingleClassError, encode_training, fit_model
 from clickcast.plans.common import fit_click_model
 from clickcast.schema import ModelSettings
+from clickcast.sources.tables import Tables
 
 UNPENALIZED = ModelSettings(reg_param=0.0, elastic_net=0.0, max_iter=100)
 
@@ -48,3 +49,14 @@ def test_penalty_shrinks_towards_base_rate(spark):
     weak = fit_click_model(enc, df, ModelSettings(reg_param=0.0)).model.coefficients.toArray()
     strong = fit_click_model(enc, df, ModelSettings(reg_param=10.0)).model.coefficients.toArray()
     assert abs(strong).sum() < abs(weak).sum()
+
+
+def test_fit_runs_to_the_optimum(spark, small_dir):
+    """The gradient of the objective vanishes however low the settings' iteration limit is."""
+    t = Tables(spark, small_dir)
+    rows = t.impressions.select("click", "site_category", "C20", "device_model")
+    types = {"site_category": "string", "C20": "int", "device_model": "string"}
+    enc = fit_encoder(rows.drop("click"), list(types), types)
+    weights = [fit_click_model(enc, rows, ModelSettings(reg_param=0.001, max_iter=limit)).model.coefficients.toArray()
+               for limit in (2, 500)]
+    assert abs(weights[0] - weights[1]).max() < 1e-4

@@ -49,6 +49,8 @@ def test_round_trip_of_odd_rows(odd_documents, path):
     assert all(r.back == (r.text or "") for r in rows)
     assert all(bool(r.ids) == bool(r.text) for r in rows)
     assert ids.where(F.lit(False)).count() == 0
+    both = ids.select("ids", codec.encoded_and_restored(F.col("text"), path).alias("both")).collect()
+    assert all(r.both.restored and r.both.ids == r.ids for r in both)
 
 
 def test_broken_ids(spark, path):

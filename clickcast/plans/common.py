@@ -57,7 +57,7 @@ def fit_click_model(encoder: FittedEncoder, rows: DataFrame, settings: ModelSett
 
 
 def reference_model(tables: Tables) -> FittedClickModel:
-    """The reference job's model: shared vocabulary, all labeled impressions, grid 'reference'."""
+    """The default model: shared vocabulary, all labeled impressions, grid 'reference'."""
     return fit_click_model(shared_encoder(tables), tables.impressions, reference_settings(tables))
 
 

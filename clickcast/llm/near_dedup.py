@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcast.llm.tables import connected, read_table, stored
+from clickcast.llm.tables import connected, read_table, stored, with_group_values
 from clickcast.llm.words import byte_kinds, hashed_words, row_slices, windows
 
 SHINGLE_WORDS = 5
@@ -85,6 +85,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     bands[i] = row
             yield pa.record_batch({
                 "id": batch["id"].slice(at, len(texts)),
+                "row_key": batch["row_key"].slice(at, len(texts)),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "node": pa.array([set_key(s) if len(s) else None for s in sets], pa.int64()),
                 "bands": pa.array(bands, pa.list_(pa.int64()))})
@@ -99,7 +100,7 @@ def _block_links(_: tuple, block: pd.DataFrame) -> pd.DataFrame:
     similarity; a pair that is connected already needs no comparison.
     """
     texts = pa.array(block["text"], pa.large_string())
-    found = {}  # other texts with the id of a node's text may have come along
+    found = {}  # another text whose row has an equal key may have come along
     for node, side, shingles in zip(block["node"], block["side"],
                                     (s for part in row_slices(texts) for s in shingle_sets(part))):
         if len(shingles) and set_key(shingles) == node:
@@ -140,39 +141,40 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
     are null, empty or blank have no shingles and no links. Rows with a null id
     take part, but never name a component unless all its ids are null.
     """
-    texts = texts.select(F.col("id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    rows = stored(texts.mapInArrow(_signatures, "id long, n_shingles long, node long, bands array<long>"), "signatures")
-    nodes = rows.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("first_id"))
+    texts = (texts.select(F.col("id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+             .withColumn("row_key", F.xxhash64("id", "text")))
+    rows = stored(texts.mapInArrow(_signatures, "id long, row_key long, n_shingles long, node long, bands array<long>"),
+                  "signatures")
+    nodes = (rows.where("node IS NOT NULL").groupBy("node")
+             .agg(F.min("id").alias("first_id"), F.min("row_key").alias("row_key")))
 
     members = rows.where("node IS NOT NULL").select("node", F.explode("bands").alias("band"))
-    shared = (members.groupBy("band").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
-              .where("hub <> last").select("band", "hub"))
-    blocks = connected(members.join(shared, "band").selectExpr("node AS a", "hub AS b"))
-
-    links = stored(_links(texts, nodes.join(blocks, "node")), "links")
-    groups = connected(links)
-    named = nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = named.groupBy("root").agg(F.min("first_id").alias("component"))
-    component = named.join(smallest, "root").select("node", "component")
+    shared = with_group_values(members, "band", F.min("node").alias("hub"), F.max("node").alias("last"))
+    blocks = connected(shared.where("hub <> last").selectExpr("node AS a", "hub AS b"))
+
+    links = stored(_links(texts, nodes.select("node", "row_key"), blocks), "links")
+    grouped = stored(nodes.join(connected(links), "node").select("node", "root", "first_id"), "groups")
+    smallest = with_group_values(grouped, "root", F.min("first_id").alias("component")).select("node", "component")
+    component = stored(nodes.join(smallest, "node", "left")
+                       .select("node", F.coalesce("component", "first_id").alias("component")), "components")
     return (rows.select("id", "n_shingles", "node").join(component, "node", "left")
             .select("id", "n_shingles",
                     F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component")).alias("component")))
 
 
-def _links(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Confirmed links (a, b) among the nodes (node, first_id, root) of each block.
+def _links(texts: DataFrame, nodes: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) among the ``nodes`` (node, row_key of one of its texts) of each of ``blocks`` (node, root).
 
     A block of more than BLOCK_NODES nodes is dealt into parts, and each pair
     of parts is a task of its own, so no task holds more than two parts.
     """
-    parts = nodes.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("parts"))
-    nodes = nodes.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     own = "struct(least(part, other) AS low, greatest(part, other) AS high, " \
           "CASE WHEN part = other THEN 0 WHEN part < other THEN 1 ELSE 2 END AS side)"
-    nodes = nodes.selectExpr("node", "first_id", "root", f"transform(sequence(0, parts - 1), other -> {own}) AS tasks")
-    text = F.first("text").alias("text")
-    with_text = (texts.join(nodes, texts["id"].eqNullSafe(nodes["first_id"]))
-                 .groupBy("node", "root", "tasks", F.xxhash64("text")).agg(text))
+    tasks = (with_group_values(blocks, "root", F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("parts"))
+             .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+             .selectExpr("node", "root", f"transform(sequence(0, parts - 1), other -> {own}) AS tasks"))
+    with_text = (texts.join(nodes.join(tasks, "node"), "row_key")
+                 .groupBy("node", "root", "tasks", F.xxhash64("text")).agg(F.first("text").alias("text")))
     spread = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # blocks are small but take long
     return (with_text.select("node", "text", "root", F.inline("tasks"))
             .repartition(spread, "root", "low", "high")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from clickcast.session import new_work_dir
 
+FREQUENT_KEYS = 1000
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -43,6 +45,22 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, use: Colum
             .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label")))
 
 
+def with_group_values(rows: DataFrame, key: str, *values: Column) -> DataFrame:
+    """``rows`` with aggregates over all rows of an equal ``key``; rows without a key go.
+
+    Fewer than FREQUENT_KEYS keys can hold more than that fraction of the rows.
+    Their values are broadcast and their rows stay where they are, so a key of
+    any size never meets in one task; other rows are shuffled to their key.
+    ``rows`` is read several times, so it should be a written table.
+    """
+    groups = rows.groupBy(key).agg(F.count("*").alias("_n"), *values)
+    limit = rows.count() / FREQUENT_KEYS
+    frequent = groups.where(F.col("_n") > limit)
+    others = rows.join(F.broadcast(frequent.select(key)), key, "left_anti")
+    return (rows.join(F.broadcast(frequent), key)
+            .unionByName(others.join(groups.where(F.col("_n") <= limit), key)).drop("_n"))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """(node, root) for each node of ``edges`` (a, b: long): root is the smallest node it is connected with.
 
@@ -57,10 +75,8 @@ def connected(edges: DataFrame) -> DataFrame:
         state = now
         if not now[0]:
             break
-        both = edges.union(edges.select("b", "a"))
-        nearest = both.groupBy("a").agg(F.min("b").alias("m")).selectExpr("a", "least(a, m) AS m")
-        large = both.join(nearest, "a").where("b > a").selectExpr("b AS a", "m AS b").distinct()
-        nearest = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(nearest, "a").where("b <> m").selectExpr("b AS a", "m AS b")
-        edges = stored(small.union(nearest.select("a", "m")).distinct(), "edges")
+        both = with_group_values(edges.union(edges.select("b", "a")), "a", F.min("b").alias("m"))
+        large = stored(both.where("b > a").selectExpr("b AS a", "least(a, m) AS b").distinct(), "edges")
+        small = with_group_values(large, "a", F.min("b").alias("m"))
+        edges = stored(small.selectExpr("IF(b = m, a, b) AS a", "m AS b").distinct(), "edges")
     return edges.selectExpr("a AS node", "b AS root").union(edges.selectExpr("b AS node", "b AS root").distinct())

@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,41 +132,39 @@ class FittedEncoder:
         staged = assembler.transform(encoder.transform(staged))
         return staged.select(*keep, self.vector_col)
 
-    def with_unseen_count(self, df: DataFrame, name: str = "unseen") -> DataFrame:
-        """Add the number of the row's non-null feature values outside the vocabulary.
+    def _outside(self, df: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """``df`` with helper columns, and for each feature whether a row's non-null value is not in the vocabulary.
 
         A value is outside when the indexer sends it to the shared last index
         and it is not the vocabulary's own last (slot-less) value. Runs as a
         projection, without a shuffle.
         """
-        spark = df.sparkSession
-        keep = df.columns
-        active = self.active
         txt = {f: f"__{f}_txt" for f in self.features}
-        staged = df.select(*keep, *[value_text(f, self.types[f]).alias(txt[f]) for f in self.features])
-        if active:
-            _, idx, _, indexers, _, _ = self._stages(spark)
+        staged = df.select(*df.columns, *[value_text(f, self.types[f]).alias(txt[f]) for f in self.features])
+        idx_of = {}
+        if self.active:
+            _, idx, _, indexers, _, _ = self._stages(df.sparkSession)
             for indexer in indexers:
                 staged = indexer.transform(staged)
-            idx_of = dict(zip(active, idx))
-        else:
-            idx_of = {}
-        terms = []
+            idx_of = dict(zip(self.active, idx))
+        outside = {}
         for f in self.features:
-            v = F.col(txt[f])
-            k = self.sizes.get(f, 0)
-            drop = (self.dropped or {}).get(f)
+            v, drop = F.col(txt[f]), (self.dropped or {}).get(f)
+            outside[f] = v.isNotNull() if drop is None else v.isNotNull() & (v != F.lit(drop))
             if f in idx_of:
-                outside = v.isNotNull() & (F.col(idx_of[f]) == float(k - 1)) & (v != F.lit(drop))
-            elif drop is not None:
-                outside = v.isNotNull() & (v != F.lit(drop))
-            else:
-                outside = v.isNotNull()
-            terms.append(outside.cast("int"))
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        return staged.select(*keep, total.cast("int").alias(name))
+                outside[f] &= F.col(idx_of[f]) == float(self.sizes[f] - 1)
+        return staged, outside
+
+    def with_unseen_count(self, df: DataFrame, name: str = "unseen") -> DataFrame:
+        """Add the number of the row's non-null feature values outside the vocabulary."""
+        staged, outside = self._outside(df)
+        return staged.select(*df.columns, sum((c.cast("int") for c in outside.values()), F.lit(0)).cast("int").alias(name))
+
+    def with_unknown_features(self, df: DataFrame, name: str = "unknown") -> DataFrame:
+        """Add the names of the features whose cell is null or outside the vocabulary, in feature order."""
+        staged, outside = self._outside(df)
+        named = F.array(*[F.when(F.col(f).isNull() | c, F.lit(f)) for f, c in outside.items()])
+        return staged.select(*df.columns, F.array_compact(named).alias(name))
 
 
 def fit_encoder(corpus: DataFrame, features: list[str], types: dict[str, str],

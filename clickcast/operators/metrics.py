@@ -9,6 +9,7 @@ the counts below each score, so no task holds more than one bucket.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,34 +79,33 @@ def auc_by_group(df: DataFrame, score: str, positive: Column, groups: list[str]
         .alias("auc"))
 
 
-def auc_summary(df: DataFrame, score: str, positive: Column) -> DataFrame:
+def auc_summary(df: DataFrame, score: str, positive: Column, bucket_width: float = PROBABILITY_BUCKET) -> DataFrame:
     """One row ``n, positives, auc`` over all rows, also when there are none."""
-    spark = df.sparkSession
     totals = df.agg(F.count(F.lit(1)).cast("bigint").alias("n"),
                     F.coalesce(F.sum(positive.cast("int")), F.lit(0)).cast("bigint").alias("positives"))
-    a = auc_by_group(df, score, positive).select(F.lit(1).alias("k"), "auc")
+    a = auc_by_group(df, score, positive, bucket_width=bucket_width).select(F.lit(1).alias("k"), "auc")
     out = totals.withColumn("k", F.lit(1)).join(a, "k", "left").drop("k")
     return out.select("n", "positives", F.when((F.col("positives") > 0) & (F.col("positives") < F.col("n")),
                                                F.col("auc")).alias("auc"))
 
 
 def binned_auc(df: DataFrame, score: str, positive: Column, bins: int = 1000) -> DataFrame:
-    """``n, positives, auc`` from scores grouped into ``bins`` equal-width bins of [0, 1].
+    """``n, positives, auc`` from scores grouped into at most ``bins`` bins of about equally many rows.
 
     One aggregation to at most ``bins`` rows, then a rank statistic over the
-    bins with pairs in the same bin counting half. Meant for very large
-    validation sets, where the exact form's per-score table is large.
+    bins with pairs in the same bin counting half. Bin edges are approximate
+    quantiles, so scores crowded near zero are still told apart. Meant for very
+    large validation sets, where the exact form's per-score table is large.
     """
-    b = df.select(F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("double").alias("bin"),
-                  positive.alias("y"))
-    out = auc_by_group(b, "bin", F.col("y"), bucket_width=float(bins))
-    spark = df.sparkSession
-    totals = df.agg(F.count(F.lit(1)).cast("bigint").alias("n"),
-                    F.coalesce(F.sum(positive.cast("int")), F.lit(0)).cast("bigint").alias("positives"))
-    return (totals.withColumn("k", F.lit(1))
-            .join(out.select(F.lit(1).alias("k"), "auc"), "k", "left").drop("k")
-            .select("n", "positives",
-                    F.when((F.col("positives") > 0) & (F.col("positives") < F.col("n")), F.col("auc")).alias("auc")))
+    shares = [i / bins for i in range(1, bins)]
+    edges = df.agg(F.percentile_approx(score, shares, 10 * bins)).first()[0] or []
+    splits = [-float("inf"), *sorted(set(edges)), float("inf")]
+    rows = df.select(F.col(score).alias("score"), positive.alias("y")).where(F.col("score").isNotNull())
+    if len(splits) > 2:
+        binned = Bucketizer(splits=splits, inputCol="score", outputCol="bin").transform(rows)
+    else:
+        binned = rows.withColumn("bin", F.lit(0.0))
+    return auc_summary(binned, "bin", F.col("y"), bucket_width=float(bins))
 
 
 def log_loss_summary(df: DataFrame, label: Column, p: str) -> DataFrame:

@@ -51,7 +51,6 @@ SELECT q.hour, CAST(COUNT(*) AS BIGINT) AS requests, CAST(COUNT(f.click) AS BIGI
 FROM req2 q LEFT JOIN final f ON q.id = f.id LEFT JOIN firsts x ON q.id = x.id GROUP BY q.hour"""
 
 
-
 def write_labeled_requests(spark: SparkSession, tables_dir: str, table_path: str) -> str:
     """Write the labeled request table (one row per request id) and return its path.
 
@@ -138,27 +137,3 @@ def ctr_job_holdout_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     finally:
         j.unpersist()
     return spark.createDataFrame(rows, "n bigint, positives bigint, auc double, log_loss double")
-
-
-def retrain_with_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refit on impressions plus requests labeled by their final outcomes; save the model.
-
-    The vocabulary comes from these training rows only. The fitted model and
-    its slot table are saved under the work folder for a scoring job.
-    """
-    from clickcast.operators.encoder import fit_encoder
-    from clickcast.operators.model import training_rows, weights_frame
-    from clickcast.plans.common import fit_click_model, reference_settings
-    t = Tables(spark, tables_dir)
-    r = t.roles
-    labeled = label_requests(t.requests, t.outcomes).where(F.col("click").isNotNull())
-    cols = ["click", *r.features]
-    train = training_rows(t.impressions).select(*cols).unionByName(labeled.select(*cols))
-    train = training_rows(train)
-    enc = fit_encoder(train.select(*r.features), r.features, r.types)
-    fitted = fit_click_model(enc, train, reference_settings(t))
-    weights = weights_frame(spark, enc, fitted.model)
-    base = new_work_dir(spark, "retrained-model")
-    fitted.model.write().overwrite().save(f"{base}/model")
-    enc.slot_frame(spark).write.mode("overwrite").parquet(f"{base}/slots")
-    return weights

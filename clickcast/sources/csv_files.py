@@ -15,7 +15,10 @@ WRITE_OPTIONS = {
     "quoteAll": "false",
 }
 
+# The writer leaves a null empty and quotes an empty string. The reader would
+# take both for null, unless null has a text of its own that no value holds.
 READ_OPTIONS = {
+    "nullValue": "\u0000",
     "header": "true",
     "multiLine": "true",
     "mode": "FAILFAST",

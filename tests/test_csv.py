@@ -2,7 +2,8 @@
 
 
 from clickcast.sources import csv_text
-from clickcast.sources.csv_files import read_csv, write_single_csv
+from clickcast.session import new_work_dir
+from clickcast.sources.csv_files import read_csv, write_csv, write_single_csv
 from clickcast.schema import struct_of
 
 COLS = [("id", "string"), ("n", "int"), ("s", "string")]
@@ -60,3 +61,11 @@ def test_single_part_sink_round_trip(spark, tmp_path):
     assert len(parts) == 1 and parts[0].read_text().splitlines()[0] == "id,hour"
     back = read_csv(spark, out, struct_of([("id", "string"), ("hour", "int")]))
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_round_trip_tells_empty_from_null(spark):
+    rows = [("", None, 1), (None, "", None), (" a ", 'x,"y"\nz', 2), ("\\N", "Ünï", 3)]
+    df = spark.createDataFrame(rows, "a string, b string, n int")
+    path = new_work_dir(spark, "round-trip")
+    write_csv(df, path)
+    assert sorted(map(str, read_csv(spark, path, df.schema).collect())) == sorted(map(str, df.collect()))

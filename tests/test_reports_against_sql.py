@@ -3,6 +3,7 @@
 import pytest
 from compare import assert_same, duck
 
+from clickcast.plans import feature_reports as fr
 from clickcast.plans import encoding_reports as enc
 from clickcast.plans import events_job, model_reports as mr, outcomes as oc, quality as q
 from clickcast.sources import events
@@ -25,6 +26,8 @@ CASES = [
     (q.label_balance_by_day, q.DAILY_LABEL_BALANCE_SQL),
     (q.input_check_report, q.INPUT_CHECKS_SQL),
     (q.feature_auc_screen, q.INT_FEATURE_AUC_SQL),
+    (fr.device_history_features, fr.DEVICE_HISTORY_SQL),
+    (fr.feature_drift_report, fr.FEATURE_DRIFT_SQL),
     (oc.outcome_label_merge, oc.LABELED_REQUESTS_SQL),
     (oc.outcome_conflict_report, oc.OUTCOME_CONFLICTS_SQL),
     (oc.outcome_coverage_by_hour, oc.OUTCOME_COVERAGE_SQL),

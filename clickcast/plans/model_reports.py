@@ -113,9 +113,11 @@ def threshold_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     cut = reference_settings(t).threshold
     train = training_rows(t.impressions)
     overall = train.agg((F.sum("click") / F.count(F.lit(1))).alias("overall"))
-    rates = (train.where(F.col("site_category").isNotNull()).groupBy("site_category")
-             .agg((F.sum("click") / F.count(F.lit(1))).alias("rate")))
-    j = (t.requests.select("id", "site_category").join(rates, "site_category", "left")
+    site = [F.lit("site_category").alias("feature"), F.col("site_category").alias("value")]
+    rates = (train.where(F.col("site_category").isNotNull()).groupBy(*site)
+             .agg(F.count("*").alias("n"), (F.sum("click") / F.count("*")).alias("rate")))
+    frequent = rates.orderBy(F.desc("n"), "value").limit(HOT_VALUES_PER_FEATURE)
+    j = (lookup_values(t.requests.select("id", *site), rates.drop("n"), rates.count(), frequent)
          .withColumn("one", F.lit(1)).join(F.broadcast(overall.withColumn("one", F.lit(1))), "one"))
     p = F.coalesce(F.col("rate"), F.col("overall"))
     return j.select("id", p.alias("p"), F.when(p > F.lit(cut), 1).otherwise(0).alias("prediction"))

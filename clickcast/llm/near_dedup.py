@@ -25,8 +25,10 @@ from clickcast.llm.words import byte_kinds, hashed_words, row_slices, windows
 
 SHINGLE_WORDS = 5
 LINK_PERCENT = 85      # shared shingles of a link, in percent of both documents' shingles
-BANDS, BAND_ROWS = 30, 6   # two sets that share 85 % meet in a band with probability 1 - 7e-7
-SAMPLES = 360          # MinHash samples folded into a sketch; bands use the first BANDS * BAND_ROWS
+TRAINING_PERCENT = 80  # the same where one document of each group is kept to train on
+LOWEST_PERCENT = 80    # bands and sketches would miss links below it
+BANDS, BAND_ROWS = 60, 6   # two sets that share 80 % meet in a band with probability 1 - 1.2e-8
+SAMPLES = BANDS * BAND_ROWS  # MinHash samples, also folded into a sketch
 SKETCH_BITS = 1024
 ESTIMATE_SLACK = 0.12  # over five standard errors of an estimate near the limit
 BLOCK_NODES = 1000     # nodes whose full sets one task compares with as many others
@@ -76,7 +78,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = [s for s in sets if len(s)]
             bands = [None] * len(sets)
             if full:
-                samples = minhashes(full)[:, :BANDS * BAND_ROWS].reshape(len(full), BANDS, BAND_ROWS)
+                samples = minhashes(full).reshape(len(full), BANDS, BAND_ROWS)
                 keys = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
                 for k in range(BAND_ROWS):
                     keys = (keys ^ samples[:, :, k]) * np.uint64(0xD6E8FEB86659FD93)
@@ -92,7 +94,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(texts)
 
 
-def _block_links(_: tuple, block: pd.DataFrame) -> pd.DataFrame:
+def _block_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links that connect the nodes of a block as all its links would.
 
     ``side`` is 0 for nodes compared with each other, else nodes of side 1
@@ -112,7 +114,7 @@ def _block_links(_: tuple, block: pd.DataFrame) -> pd.DataFrame:
     for i in range(len(sets) - 1):
         odd = np.bitwise_count(sketches[i + 1:] ^ sketches[i]).sum(1, dtype=np.int64)
         like = estimated_similarity(odd)
-        near = np.flatnonzero((like * 100 >= LINK_PERCENT - 100 * ESTIMATE_SLACK)
+        near = np.flatnonzero((like * 100 >= percent - 100 * ESTIMATE_SLACK)
                               & ((side[i + 1:] != side[i]) | (side[i] == 0)))
         pairs += [(-like[j], i, i + 1 + j) for j in near]
     root = list(range(len(sets)))
@@ -126,21 +128,23 @@ def _block_links(_: tuple, block: pd.DataFrame) -> pd.DataFrame:
         a, b = top(i), top(j)
         if a != b:
             shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= LINK_PERCENT * (len(sets[i]) + len(sets[j]) - shared):
+            if 100 * shared >= percent * (len(sets[i]) + len(sets[j]) - shared):
                 root[max(a, b)] = min(a, b)
     return pd.DataFrame([(nodes[i], nodes[top(i)]) for i in range(len(sets)) if top(i) != i], columns=["a", "b"])
 
 
-def near_duplicates(texts: DataFrame) -> DataFrame:
+def near_duplicates(texts: DataFrame, percent: int = LINK_PERCENT) -> DataFrame:
     """(id, n_shingles, component) for each row of ``texts`` (id: long, text: string).
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased;
     a text of fewer than five words has one shingle, all of it. Two texts are
-    linked if they share 85 % or more of their shingles. ``component`` is
-    the smallest id reachable over links, the row's own included. Texts that
+    linked if they share ``percent`` (80 or more) of their shingles. ``component``
+    is the smallest id reachable over links, the row's own included. Texts that
     are null, empty or blank have no shingles and no links. Rows with a null id
     take part, but never name a component unless all its ids are null.
     """
+    if percent < LOWEST_PERCENT:
+        raise ValueError(f"links below {LOWEST_PERCENT} % of shared shingles can't all be found, {percent} % asked")
     texts = (texts.select(F.col("id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
              .withColumn("row_key", F.xxhash64("id", "text")))
     rows = stored(texts.mapInArrow(_signatures, "id long, row_key long, n_shingles long, node long, bands array<long>"),
@@ -152,7 +156,7 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
     shared = with_group_values(members, "band", F.min("node").alias("hub"), F.max("node").alias("last"))
     blocks = connected(shared.where("hub <> last").selectExpr("node AS a", "hub AS b"))
 
-    links = stored(_links(texts, nodes.select("node", "row_key"), blocks), "links")
+    links = stored(_links(texts, nodes.select("node", "row_key"), blocks, percent), "links")
     grouped = stored(nodes.join(connected(links), "node").select("node", "root", "first_id"), "groups")
     smallest = with_group_values(grouped, "root", F.min("first_id").alias("component")).select("node", "component")
     component = stored(nodes.join(smallest, "node", "left")
@@ -162,12 +166,15 @@ def near_duplicates(texts: DataFrame) -> DataFrame:
                     F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component")).alias("component")))
 
 
-def _links(texts: DataFrame, nodes: DataFrame, blocks: DataFrame) -> DataFrame:
+def _links(texts: DataFrame, nodes: DataFrame, blocks: DataFrame, percent: int) -> DataFrame:
     """Confirmed links (a, b) among the ``nodes`` (node, row_key of one of its texts) of each of ``blocks`` (node, root).
 
     A block of more than BLOCK_NODES nodes is dealt into parts, and each pair
     of parts is a task of its own, so no task holds more than two parts.
     """
+    def links(_: tuple, block: pd.DataFrame) -> pd.DataFrame:
+        return _block_links(block, percent)
+
     own = "struct(least(part, other) AS low, greatest(part, other) AS high, " \
           "CASE WHEN part = other THEN 0 WHEN part < other THEN 1 ELSE 2 END AS side)"
     tasks = (with_group_values(blocks, "root", F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("parts"))
@@ -178,7 +185,7 @@ def _links(texts: DataFrame, nodes: DataFrame, blocks: DataFrame) -> DataFrame:
     spread = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # blocks are small but take long
     return (with_text.select("node", "text", "root", F.inline("tasks"))
             .repartition(spread, "root", "low", "high")
-            .groupBy("root", "low", "high").applyInPandas(_block_links, "a long, b long"))
+            .groupBy("root", "low", "high").applyInPandas(links, "a long, b long"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,9 +199,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
                                         F.col("id").eqNullSafe(F.col("component")).alias("kept"))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, percent: int = TRAINING_PERCENT) -> DataFrame:
     """``docs`` with one row of each component; of exactly repeated rows one stays."""
     keyed = docs.select(F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("id"), F.struct("*").alias("row"))
-    kept = (near_duplicates(keyed.select("id", F.col("row.text").alias("text")))
+    kept = (near_duplicates(keyed.select("id", F.col("row.text").alias("text")), percent)
             .where("id = component").select("id").distinct())
     return keyed.join(kept, "id", "left_semi").groupBy("id").agg(F.first("row").alias("row")).select("row.*")

@@ -11,12 +11,12 @@ def shingles(text):
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def brute_force(rows):
+def brute_force(rows, percent=85):
     """Components by comparing all pairs."""
     sets, group = [shingles(t) for _, t in rows], list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and 100 * len(a & b) >= 85 * len(a | b):
+            if a and 100 * len(a & b) >= percent * len(a | b):
                 old, new = group[i], group[j]
                 group = [new if g == old else g for g in group]
     return {r[0]: (len(sets[i]), min(rows[j][0] for j in range(len(rows)) if group[j] == group[i]))
@@ -49,6 +49,22 @@ def test_components_match_all_pairs(spark, monkeypatch):
     assert found == want
 
 
+def test_training_texts_lose_copies_from_80_percent_on(spark):
+    """Made-up texts of 50 words; one changed word leaves 41 of 51 shingles shared."""
+    rng = random.Random(2)
+    rows = []
+    for _ in range(40):
+        text = ["".join(rng.choices("abcdefgh", k=6)) for _ in range(50)]
+        rows += [" ".join(text), " ".join([*text[:20], "changed", *text[21:]])]
+    rows = list(enumerate(rows))
+    frame = spark.createDataFrame(rows, "id long, text string")
+    for percent, groups in ((80, 40), (85, 80)):
+        found = {r.id: (r.n_shingles, r.component) for r in near_dedup.near_duplicates(frame, percent).collect()}
+        assert found == brute_force(rows, percent)
+        assert len({c for _, c in found.values()}) == groups
+    assert near_dedup.without_near_duplicates(frame).count() == 40
+
+
 def test_estimate_follows_similarity():
     import numpy as np
     rng = np.random.default_rng(0)

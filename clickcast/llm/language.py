@@ -9,19 +9,20 @@ as often as it occurs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from clickcast.llm.linear import row_sums
-from clickcast.llm.tables import crc_remainder, labelled_texts, read_table
+from clickcast.llm.tables import crc_remainder, read_table, with_texts
 from clickcast.llm.words import byte_kinds, row_slices, span_hashes, text_bytes, word_spans
 
-TRAINING_ROWS = 3000    # documents a fit learns from, at most
+TRAINING_ROWS = 3000    # documents a fit learns from, at most, unless LANGUAGE_ROWS of each language are more
+LANGUAGE_ROWS = 15      # documents that any language may have among them
 TRAINING_STEPS = 900
 BATCH_WORDS = 512
 UNITS = 16              # of each direction
@@ -161,16 +162,45 @@ def language_probabilities(w: Weights, texts: pa.Array) -> np.ndarray:
     return np.stack([row_sums(total[word, k], first) / n_bytes for k in range(total.shape[1])], 1)
 
 
+def rows_of_each(sizes: Iterable[int], rows: int) -> int:
+    """The most rows that each group may give, if it has them, so that all give ``rows`` at most."""
+    sizes = sorted(sizes)
+    for i, size in enumerate(sizes):
+        share = rows // (len(sizes) - i)
+        if size > share:
+            return share
+        rows -= size
+    return sizes[-1] if sizes else 0
+
+
+def training_sample(known: DataFrame) -> tuple[list[str], DataFrame]:
+    """All languages of ``known``, and (doc_id, text, label) of the first documents of each by a hash of doc_id.
+
+    ``label`` is the language's index. Rows without id or language take no part;
+    of repeated ids the largest language and text count.
+    """
+    ids = known.where("doc_id IS NOT NULL AND lang IS NOT NULL").groupBy("doc_id").agg(F.max("lang").alias("lang"))
+    sizes = {r["lang"]: r["count"] for r in ids.groupBy("lang").count().collect()}
+    names, most = sorted(sizes), max(LANGUAGE_ROWS, rows_of_each(sizes.values(), TRAINING_ROWS))
+    # Hashes are spread evenly, so the first ones lie below a bound; only rows below it are sorted.
+    reach = {k: min(1.0, (most + 10 * most ** 0.5 + 50) / n) for k, n in sizes.items()}
+    bounds = known.sparkSession.createDataFrame(
+        [(k, i, min((1 << 63) - 1, int(reach[k] * (1 << 64)) - (1 << 63))) for i, k in enumerate(names)],
+        "lang string, label int, bound long")
+    first = Window.partitionBy("label").orderBy("hash", "doc_id")
+    drawn = (ids.withColumn("hash", F.xxhash64("doc_id")).join(F.broadcast(bounds), "lang").where("hash <= bound")
+             .withColumn("place", F.row_number().over(first)).where(F.col("place") <= most).select("doc_id", "label"))
+    return names, with_texts(known, drawn)
+
+
 def languages(docs: DataFrame, known: DataFrame) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``, learned from ``known`` (doc_id, text, lang).
 
     A null text or one without letters gets ``und`` and score 0, as does every
     text if nothing could be learned.
     """
-    known = known.where("lang IS NOT NULL")
-    names = sorted(r["lang"] for r in known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(200).collect())
-    number = F.array_position(F.array(*map(F.lit, names)), F.col("lang")) - 1 if names else F.lit(None)
-    sample = labelled_texts(known, known, number, F.lit(True), TRAINING_ROWS).toArrow().sort_by("doc_id")
+    names, sample = training_sample(known)
+    sample = sample.toArrow().sort_by("doc_id")
     w = fit_languages(sample["text"].combine_chunks(), sample["label"].to_numpy(), max(1, len(names)))
 
     @F.arrow_udf(ArrayType(FloatType()))

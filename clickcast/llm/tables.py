@@ -41,6 +41,11 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: Column, use: Colum
     drawn = (labels.where(use & F.col("doc_id").isNotNull()).select("doc_id", label.cast("int").alias("label"))
              .where("label IS NOT NULL").groupBy("doc_id").agg(F.max("label").alias("label"))
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows))
+    return with_texts(docs, drawn)
+
+
+def with_texts(docs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """(doc_id, text, label) for the few rows of ``drawn`` (doc_id, label); of repeated ids the largest text counts."""
     return (docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
             .groupBy("doc_id").agg(F.max("text").alias("text"), F.max("label").alias("label")))
 

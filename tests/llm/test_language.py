@@ -45,6 +45,17 @@ def test_held_out_accuracy(spark, monkeypatch):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_every_language_has_training_rows(spark):
+    """Made-up labels: one common language, one rare one and 300 of a few documents each."""
+    rows = [(i, "common") for i in range(20_000)] + [(20_000, "rare")]
+    rows += [(30_000 + i, f"l{i % 300:03}") for i in range(900)]
+    known = spark.createDataFrame(rows, "doc_id long, lang string").withColumn("text", F.lit("a b"))
+    names, sample = language.training_sample(known)
+    found = {names[r["label"]]: r["count"] for r in sample.groupBy("label").count().collect()}
+    assert found == {"common": 2099, "rare": 1, **{f"l{i:03}": 3 for i in range(300)}}
+    assert language.rows_of_each([5, 1000, 2000], 2005) == 1000 and language.rows_of_each([], 9) == 0
+
+
 def test_odd_rows_and_nothing_to_learn(odd_documents):
     found = language.languages(odd_documents, odd_documents)
     rows = {r.doc_id: r for r in found.where("doc_id IS NOT NULL").collect()}

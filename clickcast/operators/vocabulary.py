@@ -13,10 +13,11 @@ Everything here is a distributed table. Only the per-feature summary
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcast.functions.text import value_text
+from clickcast.operators.ranking import numbered_in_groups
 
 
 class VocabularyTooLarge(ValueError):
@@ -43,9 +44,12 @@ def value_counts(df: DataFrame, features: list[str], types: dict[str, str]) -> D
 
 
 def number_values(counts: DataFrame) -> DataFrame:
-    """Add ``idx``: 0, 1, ... per feature by n descending, then value ascending."""
-    w = Window.partitionBy("feature").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
+    """Add ``idx``: 0, 1, ... per feature by n descending, then value ascending.
+
+    Values are numbered in ranges, so a feature of any width is spread over many tasks.
+    """
+    return (numbered_in_groups(counts, "feature", F.col("n").desc(), F.col("value").asc(), name="idx")
+            .withColumn("idx", F.col("idx").cast("int")))
 
 
 def check_vocabulary_size(counts: DataFrame, max_values: int | None) -> dict[str, int]:

@@ -12,7 +12,8 @@ together, where merging them gives the count of every phrase that starts there.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,15 @@ NO_LANGUAGE = "und"
 
 BURST_OCCURRENCES = 100_000  # of a word whose node is burst, at least
 BURST_WORDS = 4_000_000      # and at most so many words
-TRIE_WINDOWS = 1_200_000     # distinct windows that a task holds
-TRIE_WORDS = 1_000_000       # distinct words that a task holds
-SLICE_BYTES = 4 << 20
+TRIE_WINDOWS = 600_000       # distinct windows that a task holds
+TRIE_WORDS = 300_000         # distinct words that a task holds
+BLOCK_WORDS = 200_000        # words that are counted at once; TRIE_WORDS and as many more have ids
+SLICE_BYTES = 2 << 20
 
-_BITS = 21  # of a word id in a key
+_BITS = 19  # of a word id in a window of 63 bits, which has only the lowest of its first word
 _MASK = (1 << _BITS) - 1
+_LOW_BITS = 6
+_LOW = (1 << _LOW_BITS) - 1
 _ENDS = b".,;:!?\n\v\f\r"  # of a clause
 
 _WORDS = byte_kinds(fold_case=True)
@@ -66,21 +70,24 @@ def burst_words(texts: DataFrame) -> np.ndarray:
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
-def _words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, lower-cased, and the clause that each lies in."""
     data, rows = text_bytes(texts)
     if not len(data):
-        return pa.array([], pa.large_string()).dictionary_encode(), np.zeros(0, np.int64)
+        return pa.array([], pa.large_string()), np.zeros(0, np.int64)
     starts, ends = word_spans(data, rows, _WORDS[0])
     clause = np.searchsorted(np.flatnonzero(_IS_END[data]), starts) + np.searchsorted(rows, starts, side="right")
     at = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int64)
     letters = _LOWER[data[_WORDS[0][data] > 0]]
-    words = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(at), pa.py_buffer(letters))
-    return words.dictionary_encode(), clause
+    return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(at), pa.py_buffer(letters)), clause
 
 
 class PhraseTrie:
-    """Counts of the windows of a task's texts."""
+    """Counts of the windows of a task's texts.
+
+    A container holds the windows of 64 words with neighbouring ids. A burst
+    word has containers of its own instead, one for each 64 next words.
+    """
 
     def __init__(self, burst: np.ndarray):
         self.burst = burst
@@ -92,37 +99,42 @@ class PhraseTrie:
         self.containers: dict[str, dict[int, Counter]] = defaultdict(lambda: defaultdict(Counter))
         self.size = 0
 
-    def _ids(self, words: pa.DictionaryArray) -> np.ndarray:
-        known = len(self.ids)
+    def _ids(self, words: pa.Array) -> np.ndarray:
+        words, known = words.dictionary_encode(), len(self.ids)
         ids = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words.dictionary.to_pylist()], np.int64)
         fresh = words.dictionary.filter(pa.array(ids > known))
         self.is_burst = np.append(self.is_burst, np.isin(hashed_words(fresh, _WORDS)[0], self.burst))
         return ids[words.indices.to_numpy()]
 
-    def add(self, lang: str, texts: pa.Array) -> None:
-        """Counts a window from each word on, under the first word and each next one while they are burst."""
+    def add(self, lang: str, texts: pa.Array) -> Iterator[pa.RecordBatch]:
+        """Counts a window from each word on, and gives off runs when the trie is full."""
         words, clause = _words_of(texts)
-        if not len(words):
-            return
-        window = np.zeros((LONGEST, len(words)), np.int64)
-        window[0] = self._ids(words)
+        for at in range(0, len(words), BLOCK_WORDS):
+            end = at + BLOCK_WORDS
+            self._count(lang, words[at:end + LONGEST - 1], clause[at:end + LONGEST - 1], BLOCK_WORDS)
+            if len(self.ids) > TRIE_WORDS:
+                yield from self.runs()
+                self.clear()
+            elif self.size > TRIE_WINDOWS:
+                yield from self.runs(keep=TRIE_WINDOWS // 2)
+
+    def _count(self, lang: str, words: pa.Array, clause: np.ndarray, windows: int) -> None:
+        """Counts the first ``windows`` windows; those at the end need the words that follow."""
+        first = self._ids(words)
+        window = (first & _LOW) << 3 * _BITS
         for k in range(1, LONGEST):
-            window[k, :-k] = np.where(clause[k:] == clause[:-k], window[0, k:], 0)
-        burst = self.is_burst[window]
-        second = burst[0] & (window[1] > 0)
-        third = second & burst[1] & (window[2] > 0)
-        prefix = window[0] << 2 * _BITS | np.where(second, window[1], 0) << _BITS | np.where(third, window[2], 0)
-        rest = window[1] << 2 * _BITS | window[2] << _BITS | window[3]
-        rest = np.where(third, window[3] << 2 * _BITS, np.where(second, rest << _BITS & (1 << 3 * _BITS) - 1, rest))
-        order = np.argsort(prefix, kind="stable")
-        prefix, rest = prefix[order], rest[order].tolist()
-        starts = np.flatnonzero(np.diff(prefix, prepend=-1))
+            window[:-k] |= np.where(clause[k:] == clause[:-k], first[k:], 0) << (3 - k) * _BITS
+        container = np.where(self.is_burst[first], 1 << 60 | first << _BITS | (window >> 2 * _BITS & _MASK) >> _LOW_BITS,
+                             first >> _LOW_BITS)
+        order = np.argsort(container[:windows], kind="stable")
+        container, window = container[order], window[order].tolist()
+        starts = np.flatnonzero(np.diff(container, prepend=-1))
         containers = self.containers[lang]
-        for key, a, b in zip(prefix[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(rest)]):
-            container = containers[key]
-            self.size -= len(container)
-            container.update(rest[a:b])
-            self.size += len(container)
+        for key, a, b in zip(container[starts].tolist(), starts.tolist(), [*starts[1:].tolist(), len(window)]):
+            counts = containers[key]
+            self.size -= len(counts)
+            counts.update(window[a:b])
+            self.size += len(counts)
 
     def runs(self, keep: int = 0) -> Iterator[pa.RecordBatch]:
         """Takes subtrees out as sorted runs, largest first, until at most ``keep`` windows are left."""
@@ -138,31 +150,37 @@ class PhraseTrie:
             leaving[lang].append(key)
             self.size -= size
         for lang, keys in leaving.items():
-            for at in range(0, len(keys), 10_000):
-                yield self._run(lang, keys[at:at + 10_000], names, rank)
+            yield self._run(lang, keys, names, rank)
 
     def _run(self, lang: str, keys: list[int], names: pa.Array, rank: np.ndarray) -> pa.RecordBatch:
         containers = [self.containers[lang].pop(key) for key in keys]
-        sizes = np.array([len(c) for c in containers])
-        rest = np.concatenate([np.fromiter(c.keys(), np.int64, len(c)) for c in containers])
-        count = np.concatenate([np.fromiter(c.values(), np.int32, len(c)) for c in containers])
-        parts = [rest >> shift & _MASK for shift in (2 * _BITS, _BITS, 0)]
-        order = np.lexsort((*[rank[p] for p in reversed(parts)], np.repeat(np.arange(len(keys)), sizes)))
-        ends = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        path = np.array(keys)
-        path = [path >> shift & _MASK for shift in (2 * _BITS, _BITS, 0)]
-        last = np.where(path[2] > 0, 0, np.where(path[1] > 0, path[1], path[0]))
+        sizes = [len(c) for c in containers]
+        window = np.fromiter(chain.from_iterable(containers), np.int64, sum(sizes))
+        count = np.fromiter(chain.from_iterable(c.values() for c in containers), np.int32, sum(sizes))
+        high = np.repeat([key >> _BITS + _LOW_BITS & _MASK >> _LOW_BITS if key >> 60 else key for key in keys], sizes)
+        words = np.stack([high << _LOW_BITS | window >> 3 * _BITS, *(window >> k * _BITS & _MASK for k in (2, 1, 0))])
+        order = np.lexsort((rank[words[2]] << _BITS | rank[words[3]], rank[words[0]] << _BITS | rank[words[1]]))
+        words, count = words[:, order], count[order]
+
+        second = self.is_burst[words[0]] & (words[1] > 0)  # the prefix is the first word, longer while words are burst
+        third = second & self.is_burst[words[1]] & (words[2] > 0)
+        depth = 1 + second + third
+        prefix = np.where(np.arange(3)[:, None] < depth, words[:3], 0)
+        starts = np.flatnonzero((np.diff(prefix, prepend=-1) != 0).any(0))
+        rest = [np.where(depth > k, 0, words[k]) for k in range(1, LONGEST)]
+        ends = pa.array(np.append(starts, len(count)), pa.int32())
+        last = prefix[depth[starts] - 1, starts]
         return pa.record_batch({
-            "lang": pa.array([lang] * len(keys)), "prefix": _joined(names, path),
-            "whole": pa.array(~self.is_burst[last]),
-            "rests": pc.binary_join(pa.ListArray.from_arrays(ends, _joined(names, [p[order] for p in parts])), "\n"),
-            "counts": pa.ListArray.from_arrays(ends, pa.array(count[order]))})
+            "lang": pa.array([lang] * len(starts)), "prefix": _joined(names, prefix[:, starts]),
+            "whole": pa.array(~self.is_burst[last] | third[starts]),
+            "rests": pc.binary_join(pa.ListArray.from_arrays(ends, _joined(names, rest)), "\n"),
+            "counts": pa.ListArray.from_arrays(ends, pa.array(count))})
 
 
-def _joined(names: pa.Array, words: list[np.ndarray]) -> pa.Array:
+def _joined(names: pa.Array, words: Iterable[np.ndarray]) -> pa.Array:
     """The texts of words given by number, with one blank between them; number 0 is no word."""
     joined = pc.binary_join_element_wise(*[names.take(pa.array(w)) for w in words], " ")
-    return pc.utf8_rtrim(joined, characters=" ")
+    return pc.utf8_trim(joined, characters=" ")
 
 
 def _merged(rows: pa.Table, least: int) -> pa.Table:
@@ -232,12 +250,7 @@ def phrase_counts(texts: DataFrame, least: int = LEAST) -> DataFrame:
         for batch in batches:
             for lang in pc.unique(batch["lang"]).to_pylist():
                 for part in row_slices(batch["text"].filter(pc.equal(batch["lang"], lang)), SLICE_BYTES):
-                    trie.add(lang, part)
-                    if len(trie.ids) > TRIE_WORDS:
-                        yield from trie.runs()
-                        trie.clear()
-                    elif trie.size > TRIE_WINDOWS:
-                        yield from trie.runs(keep=TRIE_WINDOWS // 2)
+                    yield from trie.add(lang, part)
         yield from trie.runs()
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -52,6 +52,7 @@ def test_phrases_match_plain_counts(spark, monkeypatch, burst, windows):
     monkeypatch.setattr(collocations, "BURST_OCCURRENCES", burst)
     monkeypatch.setattr(collocations, "TRIE_WINDOWS", windows)
     monkeypatch.setattr(collocations, "TRIE_WORDS", 25 if burst == 1 else 1000)
+    monkeypatch.setattr(collocations, "BLOCK_WORDS", 200_000 if burst > 300 else 70)
     monkeypatch.setattr(collocations, "SLICE_BYTES", 3000)
     frame = spark.createDataFrame(rows, "lang string, text string").repartition(4)
     assert sorted(map(tuple, collocations.collocations(frame).collect())) == expected(rows)

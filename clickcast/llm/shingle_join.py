@@ -33,15 +33,15 @@ SHINGLE_WORDS = 4
 LINK_PERCENT = 85         # shared shingles of a link, in percent of both documents' shingles
 
 COUNTED_SHINGLES = 2_000_000  # shingles among which repeats are counted at once
-COUNTED_REPEATS = 4           # among them that make a shingle frequent
-FREQUENT_SHINGLES = 1_000_000  # that tasks know by count, at most; the others pass for rare
+COUNTED_REPEATS = 2           # among them that make a shingle frequent
+FREQUENT_SHINGLES = 2_000_000  # that tasks know by count, at most; the others pass for rare
 RARE_PARTNERS = 0.5       # expected of a rare shingle
 COMPARISON_COST = 10      # of two whole texts, in prefix shingles
 MOST_NEEDED = 12          # shared prefix shingles
-SHORT_LIST = 5
+SHORT_LIST = 12           # texts whose pairs are all counted
 LIST_PART = 2000          # texts of a long list that a task compares with as many others
 LED_TEXTS = 500           # that a task compares with one text
-BITMAP_BITS = 1024
+LEAST_BITS = 256          # of a parity bitmap
 
 _WORDS = byte_kinds(fold_case=True)
 
@@ -169,12 +169,19 @@ def _neighbours(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
         held = rows[:, -SHORT_LIST:]
 
 
-def bitmaps(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of 64-bit words for each set: each shingle flips one bit."""
-    bits = np.zeros((len(sets), BITMAP_BITS), np.uint8)
-    for row, shingles in zip(bits, sets):
-        row[:] = np.bincount((shingles >> np.uint64(20)).astype(np.int64) % BITMAP_BITS, minlength=BITMAP_BITS) & 1
-    return np.packbits(bits, axis=1).view(np.uint64)
+def bitmap(shingles: np.ndarray) -> bytes:
+    """A power of two of bits, at least two for each shingle; each shingle flips one."""
+    size = max(LEAST_BITS, 1 << (2 * len(shingles) - 1).bit_length())
+    flips = np.bincount((shingles >> np.uint64(20)).astype(np.int64) & size - 1, minlength=size)
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
+def same_length(maps: list[bytes], length: int) -> np.ndarray:
+    """Bitmaps as rows of 64-bit words; longer ones are folded, as if the set had been given fewer bits."""
+    rows = np.empty((len(maps), length // 8), np.uint64)
+    for row, bits in zip(rows, maps):
+        row[:] = np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, length // 8))
+    return rows
 
 
 def _with_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,24 +191,30 @@ def _with_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             sets = shingle_sets(texts)
             yield pa.record_batch({"node": batch["node"].slice(at, len(texts)), "text": texts,
                                    "size": pa.array([len(s) for s in sets], pa.int32()),
-                                   "bits": pa.array([row.tobytes() for part in range(0, len(sets), 1000)
-                                                     for row in bitmaps(sets[part:part + 1000])], pa.binary())})
+                                   "bits": pa.array([bitmap(s) for s in sets], pa.binary())})
             at += len(texts)
 
 
 def _unlike_bits(percent: int, best: bool, key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """Pairs of a list that are in different groups and that the bitmaps don't rule out; with ``best`` the nearest of each text."""
-    bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+    rows = rows.sort_values("size")
     node, group, size, side = (rows[c].to_numpy() for c in ("node", "root", "size", "side"))
+    length = rows["bits"].str.len().to_numpy()
+    last = np.searchsorted(size, 100 * size // percent, side="right")  # no larger text can be linked
     found = []
-    for i in range(len(rows) - 1):
-        differ = np.bitwise_count(bits[i + 1:] ^ bits[i]).sum(1, dtype=np.int64)
-        both = size[i + 1:] + size[i]
-        room = both + 2 * (-percent * both // (100 + percent))  # shingles that only one of two linked texts has, at most
-        near = np.flatnonzero((differ <= room) & (group[i + 1:] != group[i]) & ((side[i + 1:] != side[i]) | (side[i] == 0)))
-        if best and len(near):
-            near = near[[np.argmin(differ[near])]]
-        found += [(node[i], node[i + 1 + j]) for j in near]
+    for bits_length in np.unique(length):
+        own = np.flatnonzero(length == bits_length)
+        first = own[0]
+        bits = same_length(rows["bits"].iloc[first:last[own[-1]]].tolist(), int(bits_length))
+        for i in own:
+            others = slice(i + 1, last[i])
+            differ = np.bitwise_count(bits[i + 1 - first:last[i] - first] ^ bits[i - first]).sum(1, dtype=np.int64)
+            both = size[others] + size[i]
+            room = both + 2 * (-percent * both // (100 + percent))  # shingles that only one of two linked texts has, at most
+            near = np.flatnonzero((differ <= room) & (group[others] != group[i]) & ((side[others] != side[i]) | (side[i] == 0)))
+            if best and len(near):
+                near = near[[np.argmin(differ[near])]]
+            found += [(node[i], node[i + 1 + j]) for j in near]
     return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
 

@@ -50,6 +50,7 @@ def made_up(seed):
 
 @pytest.mark.parametrize("seed, percent", [(1, 85), (2, 85), (3, 70)])
 def test_components_match_all_pairs(spark, monkeypatch, seed, percent):
+    monkeypatch.setattr(shingle_join, "SHORT_LIST", 5)
     monkeypatch.setattr(shingle_join, "LIST_PART", 25)
     monkeypatch.setattr(shingle_join, "LED_TEXTS", 7)
     monkeypatch.setattr(shingle_join, "COUNTED_SHINGLES", 3000)
@@ -73,7 +74,8 @@ def test_linked_sets_share_enough_of_their_prefixes():
             continue
         needs, firsts = shingle_join.prefixes(sets, frequent, 85)
         assert len(np.intersect1d(*firsts)) >= min(needs)
-        differ = int(np.bitwise_count(np.bitwise_xor(*shingle_join.bitmaps(sets))).sum())
+        maps = [shingle_join.bitmap(s) for s in sets]
+        differ = int(np.bitwise_count(np.bitwise_xor(*shingle_join.same_length(maps, min(map(len, maps))))).sum())
         assert differ <= len(np.setxor1d(*sets))
 
 

@@ -66,8 +66,8 @@ def burst_words(texts: DataFrame) -> np.ndarray:
     counts = stored(texts.select("text").mapInArrow(_word_counts, "word long, n long")
                     .groupBy("word").agg(F.sum("n").alias("n")).where(f"n > {BURST_OCCURRENCES // 100}"), "words")
     limit = max(BURST_OCCURRENCES, (counts.agg(F.sum("n")).first()[0] or 0) // BURST_WORDS)
-    found = counts.where(F.col("n") > limit).select("word").toPandas()["word"]
-    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+    found = counts.where(F.col("n") > limit).select("word").toArrow()["word"]
+    return np.sort(found.to_numpy().view(np.uint64))
 
 
 def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

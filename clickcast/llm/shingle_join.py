@@ -34,7 +34,7 @@ LINK_PERCENT = 85         # shared shingles of a link, in percent of both docume
 
 COUNTED_SHINGLES = 2_000_000  # shingles among which repeats are counted at once
 COUNTED_REPEATS = 2           # among them that make a shingle frequent
-FREQUENT_SHINGLES = 2_000_000  # that tasks know by count, at most; the others pass for rare
+FREQUENT_SHINGLES = 1_000_000  # that tasks know by count, at most; the others pass for rare
 RARE_PARTNERS = 0.5       # expected of a rare shingle
 COMPARISON_COST = 10      # of two whole texts, in prefix shingles
 MOST_NEEDED = 12          # shared prefix shingles
@@ -99,10 +99,10 @@ def frequent_shingles(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     if found > FREQUENT_SHINGLES:
         share = 1 - FREQUENT_SHINGLES / found
         counts = counts.where(F.col("n") > counts.agg(F.percentile_approx("n", share)).first()[0])
-    table = counts.toPandas()
-    shingles = table["shingles"].to_numpy(np.int64).view(np.uint64)
+    table = counts.toArrow()
+    shingles = table["shingles"].to_numpy().view(np.uint64)
     order = np.argsort(shingles)
-    return shingles[order], table["n"].to_numpy(np.int64)[order]
+    return shingles[order], table["n"].to_numpy()[order]
 
 
 def prefixes(sets: list[np.ndarray], frequent: tuple[np.ndarray, np.ndarray], percent: int) -> tuple[np.ndarray, list[np.ndarray]]:

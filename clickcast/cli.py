@@ -11,26 +11,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from clickcast.schema import REFERENCE_SETTINGS, default_roles
-
-
-def read_lines(spark: SparkSession, path: str, prefix: str) -> DataFrame:
-    """``file, line_no, text`` of the CSV files below ``path``.
-
-    ``file`` holds the whole path, as folders may hold files of equal names.
-    Line numbers follow the order in which each file is read; they are exact
-    when a file is read as one split (the default for files below
-    ``spark.sql.files.maxPartitionBytes``).
-    """
-    raw = (spark.read.text(path)
-           .select(F.input_file_name().alias("src"), F.monotonically_increasing_id().alias("pos"),
-                   F.col("value").alias("text")))
-    w = Window.partitionBy("src").orderBy("pos")
-    return raw.select(F.concat(F.lit(prefix), F.col("src")).alias("file"),
-                      F.row_number().over(w).cast("bigint").alias("line_no"), "text")
+from clickcast.sources.csv_files import read_lines
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -206,7 +206,3 @@ def active_slots(vector: str = "features"):
     return F.when(raw["type"] == 0, raw["indices"]).otherwise(
         F.when(F.size(raw["values"]) > 0, dense).otherwise(F.array().cast("array<int>")))
 
-
-def vector_size(vector: str = "features"):
-    raw = F.unwrap_udt(F.col(vector))
-    return F.when(raw["type"] == 0, raw["size"]).otherwise(F.size(raw["values"]))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from clickcast.functions.text import value_text
 from clickcast.operators.ranking import numbered_in_groups
+from clickcast.session import stored
 
 
 class VocabularyTooLarge(ValueError):
@@ -144,8 +145,20 @@ def lookup_values(cells: DataFrame, table: DataFrame, n_values: int, hot: DataFr
     return salted_cells.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
-def row_slots(df: DataFrame, key_cols: list[str], vocab: DataFrame, slots: DataFrame, n_slots: int,
-              features: list[str], types: dict[str, str]) -> DataFrame:
-    """Active slots per row: ``key_cols..., feature, value, slot`` (slot null when none)."""
-    cells = feature_cells(df, features, types, keep=key_cols)
-    return lookup_values(cells, slots.select("feature", "value", "slot"), n_slots, hot_values(vocab))
+def joined_slots(rows: DataFrame, keep: list[str], vocab: DataFrame, sizes: dict[str, int], features: list[str],
+                 types: dict[str, str], max_broadcast: int = BROADCAST_MAX_VALUES) -> DataFrame:
+    """``keep..., slots``: each row's ascending active slots, looked up in the distributed vocabulary.
+
+    For vocabularies that no single process should hold. Rows are numbered and
+    written, so that their cells can be joined with the slot table and gathered
+    again, at most one slot for each feature.
+    """
+    numbered = stored(rows.select(*keep, *[value_text(f, types[f]).alias(f"_{f}") for f in features],
+                                  F.monotonically_increasing_id().alias("_row")), "rows")
+    cells = numbered.select("_row", *[F.col(f"_{f}").alias(f) for f in features]).unpivot(
+        ["_row"], features, "feature", "value").where("value IS NOT NULL")
+    slots = slot_table(vocab, F.broadcast(layout_frame(rows.sparkSession, sizes, features)))
+    found = (lookup_values(cells, slots.select("feature", "value", "slot"), sum(sizes.values()), hot_values(vocab),
+                           how="inner", max_broadcast=max_broadcast)
+             .groupBy("_row").agg(F.sort_array(F.collect_list("slot")).alias("slots")))
+    return numbered.join(found, "_row", "left").select(*keep, F.coalesce("slots", F.array().cast("array<int>")).alias("slots"))

@@ -12,6 +12,7 @@ from clickcast.functions.hashing import fold_of
 from clickcast.operators.encoder import DEFAULT_MAX_VALUES, FittedEncoder, fit_encoder
 from clickcast.operators.model import encode_training, fit_model, score, training_rows
 from clickcast.schema import REFERENCE_SETTINGS, ModelSettings, Roles, grid_points
+from clickcast.session import stored
 from clickcast.sources.tables import Tables
 
 
@@ -74,7 +75,8 @@ def holdout_model(tables: Tables, holdout_fold: int = 0, k: int = 3) -> tuple[Fi
 
 
 def holdout_scores(tables: Tables, keep: list[str] | None = None) -> DataFrame:
-    """``id, click, p, keep...`` for held-out fold 0, scored by the model of folds 1 and 2."""
+    """``id, click, p, keep...`` for held-out fold 0, scored once by the model of folds 1 and 2 and written."""
     keep = [c for c in (keep or []) if c not in ("id", "click")]
     fitted, held = holdout_model(tables)
-    return fitted.score(held, ["id", "click", *keep]).withColumnRenamed("probability", "p").drop("margin")
+    scores = fitted.score(held, ["id", "click", *keep]).withColumnRenamed("probability", "p").drop("margin")
+    return stored(scores, "held-out-scores")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcast.schema import labeled_schema, struct_of
-from clickcast.session import new_work_dir
+from clickcast.session import new_work_dir, stored
 from clickcast.sources import csv_text
 from clickcast.sources.csv_files import read_csv, write_csv, write_single_csv
 from clickcast.sources.tables import Tables
@@ -107,7 +107,7 @@ def run_csv_job(spark: SparkSession, lines: DataFrame, roles, settings, result_p
     """The whole job from CSV lines (``file, line_no, text``) to one headered CSV part.
 
     Train files (``train/``) and test files (``test/``) are parsed strictly
-    by header names; rejected lines are written to ``quarantine_path`` with
+    once, by header names; rejected lines are written to ``quarantine_path`` with
     their reason. The vocabulary covers all valid train and test rows, the
     reference model is fitted on valid train rows with click 0 or 1, and the
     result folder is replaced by one part ``id,click`` with a row per valid
@@ -118,8 +118,8 @@ def run_csv_job(spark: SparkSession, lines: DataFrame, roles, settings, result_p
     from clickcast.operators.tuning import stage_params
     from clickcast.plans.common import feature_corpus, fit_click_model
 
-    train_p = csv_text.strict_parse(lines, TRAIN_PREFIX, roles.columns)
-    test_p = csv_text.strict_parse(lines, TEST_PREFIX, roles.unlabeled())
+    train_p = stored(csv_text.strict_parse(lines, TRAIN_PREFIX, roles.columns), "parsed-train")
+    test_p = stored(csv_text.strict_parse(lines, TEST_PREFIX, roles.unlabeled()), "parsed-test")
     csv_text.quarantine(train_p).unionByName(csv_text.quarantine(test_p)) \
         .write.mode("overwrite").parquet(quarantine_path)
     train = csv_text.valid_rows(train_p, roles.columns)

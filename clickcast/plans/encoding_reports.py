@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickcast.functions.text import normal_form, value_text
-from clickcast.operators.encoder import active_slots, fit_encoder
+from clickcast.operators.encoder import DEFAULT_MAX_VALUES, active_slots, fit_encoder
 from clickcast.operators.model import training_rows
-from clickcast.operators.vocabulary import (check_vocabulary_size, feature_cells, hot_values, layout_frame,
-                                            lookup_values, number_values, slot_table, value_counts,
-                                            vocabulary)
+from clickcast.operators.vocabulary import (VocabularyTooLarge, check_vocabulary_size, feature_cells, hot_values,
+                                            joined_slots, layout_frame, lookup_values, number_values, slot_table,
+                                            value_counts, vocabulary)
 from clickcast.plans.common import feature_corpus, shared_encoder
 from clickcast.plans.sql_text import FEATURE_LIST, VOCABULARY_CTE, cells
 from clickcast.session import written
@@ -74,17 +74,26 @@ SELECT s.slot, s.feature, s.value, CAST(COALESCE(a.m, 0) AS BIGINT) AS active,
        sqrt(COALESCE(a.m, 0) * (n.rows - COALESCE(a.m, 0)) / (n.rows * (n.rows - 1.0))) AS std
 FROM slots s CROSS JOIN n LEFT JOIN act a ON s.feature = a.feature AND s.value = a.value"""
 
+ASSEMBLED_SLOTS_SQL = f"""WITH {VOCABULARY_CTE},
+rows AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM ad_impressions),
+active AS (SELECT c.row_no, o.off + v.idx AS slot FROM ({cells('rows', 'row_no')}) c
+           JOIN vocab v ON c.feature = v.feature AND c.value = v.value
+           JOIN offsets o ON c.feature = o.feature WHERE v.idx < o.k - 1),
+lists AS (SELECT row_no, list(CAST(slot AS INTEGER) ORDER BY slot) AS slots FROM active GROUP BY row_no)
+SELECT r.id, r.click, COALESCE(l.slots, []) AS slots, CAST((SELECT SUM(width) FROM offsets) AS INTEGER) AS size
+FROM rows r LEFT JOIN lists l ON r.row_no = l.row_no"""
+
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 18 feature columns of the labeled impressions, in block order."""
+    """The 18 feature columns of the labeled impressions, in the model's order."""
     t = Tables(spark, tables_dir)
-    return t.impressions.select(*t.roles.features)
+    return t.impressions.select(*t.roles.table_features())
 
 
 def union_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vocabulary corpus: feature columns of impressions then requests, repeats kept."""
     t = Tables(spark, tables_dir)
-    f = t.roles.features
+    f = t.roles.table_features()
     return (t.impressions.select(F.lit("impressions").alias("source"), *f)
             .unionByName(t.requests.select(F.lit("requests").alias("source"), *f)))
 
@@ -159,24 +168,38 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("width").cast("int").alias("width"))
 
 
+def encoded_rows(t: Tables, rows: DataFrame, keep: list[str], max_values: int = DEFAULT_MAX_VALUES) -> DataFrame:
+    """``keep..., slots, size``: the active slots of ``rows`` in the space that both tables share.
+
+    A vocabulary of up to ``max_values`` for each feature is held by the
+    encoder, which needs no shuffle; a larger one stays distributed and is joined.
+    """
+    r = t.roles
+    try:
+        encoder = shared_encoder(t, max_values)
+    except VocabularyTooLarge:
+        vocab, sizes = _sized_vocabulary(t)
+        slots, width = joined_slots(rows, keep, vocab, sizes, r.features, r.types), sum(max(k - 1, 0) for k in sizes.values())
+    else:
+        slots = encoder.transform(rows.select(*keep, *r.features)).select(*keep, active_slots().alias("slots"))
+        width = encoder.width
+    return slots.withColumn("size", F.lit(width).cast("int"))
+
+
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``id, click, slots, size``: active slots of each impression's assembled vector."""
     t = Tables(spark, tables_dir)
-    enc = shared_encoder(t)
-    enc_rows = enc.transform(t.impressions.select("id", "click", *t.roles.features))
-    return enc_rows.select("id", "click", active_slots().alias("slots"),
-                           F.lit(enc.width).cast("int").alias("size"))
+    return encoded_rows(t, t.impressions, ["id", "click"])
 
 
 def shared_feature_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and scoring rows encoded by one encoder: ``source, id, click, slots``."""
     t = Tables(spark, tables_dir)
     f = t.roles.features
-    enc = shared_encoder(t)
     rows = (t.impressions.select(F.lit("train").alias("source"), "id", "click", *f)
             .unionByName(t.requests.select(F.lit("score").alias("source"), "id",
                                            F.lit(None).cast("int").alias("click"), *f)))
-    return enc.transform(rows).select("source", "id", "click", active_slots().alias("slots"))
+    return encoded_rows(t, rows, ["source", "id", "click"]).drop("size")
 
 
 def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from clickcast.operators.metrics import log_loss_term
 from clickcast.operators.model import training_rows, weights_frame
 from clickcast.operators.outcomes import distinct_requests
 from clickcast.operators.tuning import stage_params
-from clickcast.operators.vocabulary import HOT_VALUES_PER_FEATURE, feature_cells, lookup_values
+from clickcast.operators.vocabulary import HOT_VALUES_PER_FEATURE, feature_cells, lookup_values, value_counts
 from clickcast.plans.common import fit_click_model, reference_model, reference_settings
+from clickcast.session import new_work_dir
 from clickcast.sources.tables import Tables
 
 # Reference SQL (DuckDB, tables as views under their names) stating the
@@ -272,12 +273,27 @@ def fold_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.when(F.col("rows") > 0, F.col("clicks") / F.col("rows")).alias("click_rate")))
 
 
-def ctr_job_train_only_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole job with a training-only vocabulary: request values never seen activate no slot."""
+def run_train_only_job(spark: SparkSession, tables_dir: str, result_path: str, unseen_path: str) -> None:
+    """Score all requests with a model and vocabulary of training rows only, and report the values it never saw.
+
+    Overwrites ``result_path`` (id, click, unseen) and ``unseen_path`` (feature,
+    value, n: request rows that hold the value). Unseen values activate no slot.
+    """
     t = Tables(spark, tables_dir)
     r = t.roles
     train = training_rows(t.impressions)
     enc = fit_encoder(train.select(*r.features), r.features, r.types)
     fitted = fit_click_model(enc, train, reference_settings(t))
+    known = value_counts(train, r.features, r.types)
+    (value_counts(t.requests, r.features, r.types).join(known, ["feature", "value"], "left_anti")
+     .write.mode("overwrite").parquet(unseen_path))
     req = enc.with_unseen_count(t.requests.select("id", *r.features))
-    return fitted.score(req, ["id", "unseen"]).select("id", F.col("probability").alias("click"), "unseen")
+    (fitted.score(req, ["id", "unseen"]).select("id", F.col("probability").alias("click"), "unseen")
+     .write.mode("overwrite").parquet(result_path))
+
+
+def ctr_job_train_only_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Click probability of each request and its number of values that no training row holds."""
+    base = new_work_dir(spark, "train-only")
+    run_train_only_job(spark, tables_dir, f"{base}/scores", f"{base}/unseen")
+    return spark.read.parquet(f"{base}/scores")

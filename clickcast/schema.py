@@ -87,6 +87,10 @@ class Roles:
     def types(self) -> dict[str, str]:
         return dict(self.columns)
 
+    def table_features(self) -> list[str]:
+        """The features as columns of a table: in the model's order, whatever block they have in the vector; others last."""
+        return sorted(self.features, key=lambda f: FEATURES.index(f) if f in FEATURES else len(FEATURES))
+
     def int_features(self) -> list[str]:
         return [f for f in self.features if self.types[f] == "int"]
 

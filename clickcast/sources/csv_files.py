@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickcast.session import stored
+
 # Writer options that keep every value as it is: no trimming of leading or
 # trailing spaces (Spark trims on write by default), nulls as empty fields.
 WRITE_OPTIONS = {
@@ -45,3 +48,20 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headered CSV with a fixed schema, binding by position as the job's reader does."""
     return spark.read.options(**READ_OPTIONS).schema(schema).csv(path)
+
+
+def read_lines(spark: SparkSession, path: str, prefix: str = "") -> DataFrame:
+    """``file, line_no, text`` of the text files below ``path``, written once.
+
+    ``file`` is ``prefix`` and the whole path, as folders may hold files of equal
+    names. Large files are read in parallel splits; a line's number is its place
+    in its split after the lines of the file's earlier splits.
+    """
+    raw = stored(spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("text")), "lines")
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (raw.groupBy("path", "split").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+              .select("path", "split", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first")).alias("shift")))
+    return raw.join(splits, ["path", "split"]).select(
+        F.concat(F.lit(prefix), "path").alias("file"), (F.col("at") + F.col("shift") + 1).alias("line_no"), "text")

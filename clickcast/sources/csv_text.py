@@ -24,17 +24,20 @@ QUOTED = r'"(?:[^"]++|"")*+"'
 # What stands between commas; only a quote that opens a field protects commas, up to the one that ends it.
 FIELD = rf'(?s)(?:^|(?<=,))(?:{QUOTED}(?=,|\z)|[^,]*+)'
 
-INT_PATTERN = r"^-?[0-9]+$"
+INT_PATTERN = r"^-?[0-9]+\z"  # $ would also match before a last line break
+
+
+BROADCAST_HEADERS = 100_000  # one for each file
 
 
 def clean_text(text: Column) -> Column:
-    """The line without a trailing carriage return."""
-    return F.regexp_replace(text, r"\r$", "")
+    """The line without one trailing carriage return."""
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def is_blank(text: Column) -> Column:
     """Empty or only spaces."""
-    return text.rlike(r"^ *$")
+    return text.rlike(r"^ *\z")
 
 
 def split_fields(text: Column) -> Column:
@@ -121,7 +124,9 @@ def strict_parse(lines: DataFrame, prefix: str, columns: list[tuple[str, str]],
     types = dict(columns)
     heads = header_positions(lines, prefix, columns)
     d = data_lines(lines, prefix).withColumn("f", split_fields(F.col("text")))
-    j = d.join(heads, "file", "left")
+    # Where all headers fit in memory, a file of any size stays spread over its tasks.
+    few = heads.limit(BROADCAST_HEADERS + 1).count() <= BROADCAST_HEADERS
+    j = d.join(F.broadcast(heads) if few else heads, "file", "left")
     raw = {n: field_value(F.col("f"), F.col(f"pos_{n}")) for n in names}
     # First bad int column in header order: the smallest header position among bad ones.
     int_cols = [n for n in names if types[n] == "int"]

@@ -1,10 +1,11 @@
 """CSV parsing of made-up lines, including malformed ones."""
 
 
-from clickcast.sources import csv_text
+from clickcast import cli
+from clickcast.schema import default_roles, struct_of
 from clickcast.session import new_work_dir
-from clickcast.sources.csv_files import read_csv, write_csv, write_single_csv
-from clickcast.schema import struct_of
+from clickcast.sources import csv_text
+from clickcast.sources.csv_files import read_csv, read_lines, write_csv, write_single_csv
 
 COLS = [("id", "string"), ("n", "int"), ("s", "string")]
 
@@ -69,3 +70,59 @@ def test_round_trip_tells_empty_from_null(spark):
     path = new_work_dir(spark, "round-trip")
     write_csv(df, path)
     assert sorted(map(str, read_csv(spark, path, df.schema).collect())) == sorted(map(str, df.collect()))
+
+
+def test_only_one_carriage_return_goes_and_integers_end_with_a_digit(spark):
+    # Made-up lines with carriage returns within and at the end of fields.
+    lines = _lines(spark, "train/a.csv", ["id,n,s\r", "1,12\r,a", "2,12,a\r\r", "3,12,a\r", " \r"])
+    got = csv_text.positional_rows(lines, "train/", COLS).collect()
+    assert [tuple(r) for r in got] == [("1", None, "a"), ("2", 12, "a\r"), ("3", 12, "a")]
+    parsed = csv_text.strict_parse(lines, "train/", COLS)
+    assert [(r.line_no, r.reason, r.column) for r in csv_text.quarantine(parsed).collect()] == [(2, "bad_integer", "n")]
+
+
+def test_line_numbers_of_files_read_in_several_splits(spark, tmp_path):
+    """Made-up files of lines that hold their own number."""
+    for name, count in (("a.csv", 5000), ("b.csv", 1), ("c.csv", 900)):
+        (tmp_path / name).write_text("".join(f"{i} {'x' * (i % 37)}\n" for i in range(1, count + 1)))
+    settings = {"spark.sql.files.maxPartitionBytes": "7000", "spark.sql.files.openCostInBytes": "100"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 10
+        rows = read_lines(spark, str(tmp_path), "train/").collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(rows) == 5901
+    assert all(r.file.startswith("train/file:") and r.text.split(" ")[0] == str(r.line_no) for r in rows)
+
+
+def _impressions_csv(path, rows, with_click):
+    """Made-up impressions whose site alone decides the click."""
+    columns = [n for n, _ in default_roles().columns if with_click or n != "click"]
+    with open(path, "w") as out:
+        out.write(",".join(columns) + "\n")
+        for i in rows:
+            site = "good" if i % 3 == 0 else "bad"
+            values = {"id": str(i), "click": str(int(site == "good" and i % 2 == 0)), "site_id": site, "hour": "26102100"}
+            out.write(",".join(values.get(c, "7" if c[0] == "C" or c.endswith(("pos", "type")) else "v") for c in columns) + "\n")
+
+
+def test_command_line_from_folders_to_one_result_part(spark, tmp_path):
+    (tmp_path / "in").mkdir(), (tmp_path / "new").mkdir()
+    _impressions_csv(tmp_path / "in" / "1.csv", range(600), True)
+    with open(tmp_path / "in" / "1.csv", "a") as out:
+        out.write("short,line\n")
+    _impressions_csv(tmp_path / "new" / "1.csv", range(1000, 1030), False)
+    assert cli.main(["--train", str(tmp_path / "in"), "--test", str(tmp_path / "new")]) == 1
+    result = tmp_path / "result"
+    assert cli.main(["--train", str(tmp_path / "in"), "--test", str(tmp_path / "new"), "--result", str(result)]) == 0
+    parts = [p for p in result.iterdir() if p.name.startswith("part-")]
+    lines = parts[0].read_text().splitlines()
+    assert len(parts) == 1 and lines[0] == "id,click" and len(lines) == 31
+    chance = {int(i): float(p) for i, p in (line.split(",") for line in lines[1:])}
+    assert all(p > 0.4 if i % 3 == 0 else p < 0.05 for i, p in chance.items())
+    rejected = spark.read.parquet(f"{result}_quarantine").collect()
+    assert [(r.line_no, r.reason) for r in rejected] == [(602, "field_count")]

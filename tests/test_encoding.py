@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickcast.operators.encoder import active_slots, fit_encoder
-from clickcast.operators.vocabulary import VocabularyTooLarge
-from clickcast.operators.vocabulary import feature_cells, hot_values, lookup_values, vocabulary
+from clickcast.operators.vocabulary import (VocabularyTooLarge, check_vocabulary_size, feature_cells, hot_values,
+                                            joined_slots, lookup_values, number_values, value_counts, vocabulary)
 from clickcast.plans import encoding_reports
+from clickcast.plans.encoding_reports import encoded_rows
 from clickcast.sources.tables import Tables
 
 
@@ -100,3 +101,16 @@ def test_unseen_share_adds_up_to_unseen_values(spark, odd_dir):
     assert all(r["requests"] == hours[r["hour"]] and r["share"] == r["unseen"] / r["requests"] for r in shares)
     for feature in {r["feature"] for r in shares}:
         assert sum(r["unseen"] for r in shares if r["feature"] == feature) == unseen.get(feature, 0)
+
+
+def test_slots_are_the_same_from_the_encoder_and_from_the_distributed_vocabulary(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    rows = t.impressions.repartition(3)
+    held = encoded_rows(t, rows, ["id", "click"])
+    joined = encoded_rows(t, rows, ["id", "click"], max_values=3)
+    assert "Join" in joined._jdf.queryExecution().toString() and "Join" not in held._jdf.queryExecution().toString()
+    assert sorted(map(str, held.collect())) == sorted(map(str, joined.collect()))
+    counts = value_counts(t.impressions, t.roles.features, t.roles.types)
+    vocab, sizes = number_values(counts), check_vocabulary_size(counts, None)
+    args = (rows, ["id"], vocab, sizes, t.roles.features, t.roles.types)
+    assert sorted(map(str, joined_slots(*args).collect())) == sorted(map(str, joined_slots(*args, max_broadcast=1).collect()))

@@ -15,6 +15,7 @@ CASES = [
     (enc.category_index, enc.IMPRESSION_INDEX_SQL),
     (enc.unseen_categories, enc.UNSEEN_REQUEST_VALUES_SQL),
     (enc.one_hot_encode, enc.ONE_HOT_SLOTS_SQL),
+    (enc.assemble_features, enc.ASSEMBLED_SLOTS_SQL),
     (enc.feature_layout, enc.FEATURE_LAYOUT_SQL),
     (enc.label_index, enc.CLASS_LABELS_SQL),
     (enc.standardization_scales, enc.SLOT_SCALES_SQL),
@@ -39,17 +40,12 @@ CASES = [
     (events_job.impressions_from_events, events.EVENT_IMPRESSIONS_SQL),
 ]
 
-# Reports whose column order follows the roles table; the odd roles table has a
-# feature without a block number, which moves that column to the end.
-ROLE_ORDERED = {enc.project_columns, enc.union_all}
-
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_sql_small(spark, small_dir, fn, sql):
     assert_same(fn(spark, small_dir), duck(small_dir), sql)
 
 
-@pytest.mark.parametrize("fn,sql", [c for c in CASES if c[0] not in ROLE_ORDERED],
-                         ids=[f.__name__ for f, _ in CASES if f not in ROLE_ORDERED])
+@pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_sql_odd(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), duck(odd_dir), sql)

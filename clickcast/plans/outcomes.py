@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from clickcast.functions.hours import hour_start
 from clickcast.operators.metrics import auc_summary, log_loss_term
-from clickcast.operators.outcomes import conflicts, distinct_requests, final_outcomes, label_requests
+from clickcast.operators.outcomes import conflicts, distinct_requests, final_outcomes, merge_reports, unlabeled
 from clickcast.session import new_work_dir
 from clickcast.sources.tables import Tables
 from clickcast.plans.common import reference_model
+from clickcast.streaming.versioned import BatchVersionedTable
 
 # Reference SQL (DuckDB, tables as views under their names) stating the
 # expected results of the reports below.
@@ -51,23 +52,25 @@ SELECT q.hour, CAST(COUNT(*) AS BIGINT) AS requests, CAST(COUNT(f.click) AS BIGI
 FROM req2 q LEFT JOIN final f ON q.id = f.id LEFT JOIN firsts x ON q.id = x.id GROUP BY q.hour"""
 
 
-def write_labeled_requests(spark: SparkSession, tables_dir: str, table_path: str) -> str:
-    """Write the labeled request table (one row per request id) and return its path.
+def merge_labeled_requests(spark: SparkSession, tables_dir: str, table_path: str) -> DataFrame:
+    """Merge all reports and new requests into the labeled request table (one row per request id).
 
-    The table is a pure function of the requests and all reports, so a rerun
-    after a stop rewrites the same content: no id is repeated or lost.
+    The table is replaced by a new version at each merge and read from the last
+    complete one, so a stop midway loses nothing and a rerun repeats nothing.
     """
     t = Tables(spark, tables_dir)
-    cols = [c for c in t.requests.columns]
-    out = label_requests(t.requests, t.outcomes).select(*cols, "click", "reported_at")
-    out.write.mode("overwrite").parquet(table_path)
-    return table_path
+    requests = unlabeled(t.requests)
+    table = BatchVersionedTable(spark, table_path, requests.schema)
+    last = (table.versions() or [-1])[-1]
+    labeled = table.read_latest()
+    labeled = labeled.unionByName(requests.join(labeled, "id", "left_anti")) if last >= 0 else requests
+    table.write(merge_reports(labeled, t.outcomes), last + 1)
+    return table.read_latest()
 
 
 def outcome_label_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests with the click and time of their latest outcome report."""
-    path = write_labeled_requests(spark, tables_dir, new_work_dir(spark, "labeled-requests"))
-    return spark.read.parquet(path)
+    return merge_labeled_requests(spark, tables_dir, new_work_dir(spark, "labeled-requests"))
 
 
 def outcome_conflict_report(spark: SparkSession, tables_dir: str) -> DataFrame:

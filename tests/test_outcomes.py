@@ -2,7 +2,8 @@
 
 from datetime import datetime
 
-from clickcast.operators.outcomes import conflicts, final_outcomes
+from clickcast.operators.outcomes import conflicts, final_outcomes, merge_reports, unlabeled
+from clickcast.plans.outcomes import merge_labeled_requests
 
 T0, T1 = datetime(2026, 10, 31, 1), datetime(2026, 10, 31, 2)
 REPORTS = [("a", 0, T0, "pixel"), ("a", 1, T1, "postback"),        # later correction
@@ -32,3 +33,20 @@ def test_conflicts(spark):
     got = {r["id"]: (r["reports"], r["first_click"], r["final_click"], r["tie_conflict"])
            for r in conflicts(spark.createDataFrame(REPORTS, SCHEMA)).collect()}
     assert got == {"a": (2, 0, 1, False), "b": (2, 0, 1, True)}
+
+
+def test_reports_merge_into_labeled_rows_in_any_batching(spark):
+    requests = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2), ("e", 5)], "id string, hour int")
+    labeled = unlabeled(requests)
+    for part in ([REPORTS[1]], REPORTS[:1] + REPORTS[2:], REPORTS):
+        labeled = merge_reports(labeled, spark.createDataFrame(part, SCHEMA))
+    assert labeled.columns == ["id", "hour", "click", "reported_at"]
+    assert sorted(map(tuple, labeled.collect())) == [("a", 1, 1, T1), ("b", 2, 1, T1), ("e", 5, None, None)]
+
+
+def test_a_stopped_merge_loses_and_repeats_nothing(spark, small_dir, tmp_path):
+    table = str(tmp_path / "labeled")
+    once = sorted(map(str, merge_labeled_requests(spark, small_dir, table).collect()))
+    (tmp_path / "labeled" / "v=1").mkdir()  # a merge that was stopped
+    assert sorted(map(str, merge_labeled_requests(spark, small_dir, table).collect())) == once
+    assert len(once) == spark.read.parquet(f"{small_dir}/ad_requests.parquet").select("id").distinct().count()

@@ -1,5 +1,6 @@
 """Grid search and held-out scores on made-up impressions whose site decides the click."""
 
+import numpy as np
 import pytest
 
 from clickcast.operators.metrics import auc_summary
@@ -79,3 +80,39 @@ def test_values_that_no_training_row_holds_are_reported(spark, folder, tmp_path)
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/unseen").collect()] == [("site_id", "new site", 10)]
     scores = spark.read.parquet(f"{tmp_path}/scores").collect()
     assert len(scores) == 30 and {(int(r.id) % 3 == 2, r.unseen) for r in scores} == {(True, 1), (False, 0)}
+
+
+def test_weights_of_all_features_sit_at_the_optimum(spark, small_dir):
+    """The gradient over all rows, computed from the listed weights alone, vanishes; scores follow from the same weights."""
+    found = model_reports.logistic_fit(spark, small_dir).toPandas()
+    penalty = spark.read.parquet(f"{small_dir}/search_grid.parquet").where("grid = 'reference'").first().reg_param
+    intercept = found.loc[found.feature == "(intercept)", "weight"].iloc[0]
+    slots = found[found.feature != "(intercept)"].sort_values("slot")
+    features = default_roles().features
+    assert set(slots.feature) == set(features) and list(slots.slot) == list(range(len(slots)))
+    slot_of = {key: slot for key, slot in zip(zip(slots.feature, slots.value), slots.slot.astype(int))}
+
+    def active(table):
+        rows = spark.read.parquet(f"{small_dir}/{table}.parquet").collect()
+        x = np.zeros((len(rows), len(slots)))
+        for i, r in enumerate(rows):
+            for f in features:
+                if (f, str(r[f])) in slot_of:
+                    x[i, slot_of[f, str(r[f])]] = 1
+        return rows, x
+
+    rows, x = active("ad_impressions")
+    usable = [r.click in (0, 1) for r in rows]
+    x, y = x[usable], np.array([r.click for r in rows if r.click in (0, 1)])
+    weight = slots.weight.to_numpy()
+    error = 1 / (1 + np.exp(-(x @ weight + intercept))) - y
+    assert abs(error.mean()) < 1e-5
+    assert abs(x.T @ error / len(y) + penalty * x.var(0, ddof=1) * weight).max() < 1e-5
+
+    rows, x = active("ad_requests")
+    want = sorted((r.id, round(m, 4)) for r, m in zip(rows, x @ weight + intercept))
+    scores = model_reports.score_batch(spark, small_dir).collect()
+    assert all(i == j and abs(a - b) < 2e-3 for (i, a), (j, b) in zip(want, sorted((r.id, r.margin) for r in scores)))
+    assert all(abs(r.probability - 1 / (1 + np.exp(-r.margin))) < 1e-9 for r in scores)
+    clicks = model_reports.positive_probability(spark, small_dir).collect()
+    assert len(clicks) == len(want) and abs(sum(r.click for r in clicks) - sum(r.probability for r in scores)) < 1e-4 * len(want)

@@ -42,10 +42,16 @@ SHORT_LIST = 12           # texts whose pairs are all counted
 LIST_PART = 2000          # texts of a long list that a task compares with as many others
 LED_TEXTS = 500           # that a task compares with one text
 LEAST_BITS = 256          # of a parity bitmap
+BROADCAST_ROWS = 300_000  # of a few numbers each, at most
 
 _WORDS = byte_kinds(fold_case=True)
 
 
+def few(rows: DataFrame) -> DataFrame:
+    """``rows``, to be broadcast in a join if they are few, so that the other side isn't shuffled."""
+    return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
+
+
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each row; a text of fewer than four words has one shingle."""
     runs, at = windows(*hashed_words(texts, _WORDS), SHINGLE_WORDS)
@@ -185,7 +191,14 @@ def same_length(maps: list[bytes], length: int) -> np.ndarray:
 
 
 def _with_bitmaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts with their set size and bitmap; of repeated rows a task gives one."""
+    seen = set()
     for batch in batches:
+        fresh = []
+        for node in batch["node"].to_pylist():
+            fresh.append(node not in seen)
+            seen.add(node)
+        batch = batch.filter(pa.array(fresh, pa.bool_()))
         at = 0
         for texts in row_slices(batch["text"]):
             sets = shingle_sets(texts)
@@ -243,7 +256,7 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     led = with_group_values(pairs, "a", F.ceil(F.count("*") / LED_TEXTS).alias("parts")).select(
         "a", F.pmod(F.xxhash64("b"), F.col("parts")).alias("part"), F.col("b").alias("node"))
     leads = led.select("a", "part", F.col("a").alias("node")).distinct()
-    return stored(led.unionByName(leads).join(texts.select("node", "text"), "node").repartition("a", "part")
+    return stored(texts.select("node", "text").join(few(stored(led.unionByName(leads), "sides")), "node").repartition("a", "part")
                   .sortWithinPartitions("a", "part", F.col("a") != F.col("node"))
                   .select("a", "node", "text").mapInArrow(partial(_confirmed, percent), "a long, b long"), "links")
 
@@ -292,12 +305,12 @@ def linked_documents(texts: DataFrame, percent: int = LINK_PERCENT) -> DataFrame
                  .mapInArrow(partial(_neighbours, percent), "a long, b long, need int")
                  .groupBy("a", "b", "need").agg(F.count("*").alias("n")).where("n >= need"), "candidates")
     pairs = met.where("b IS NOT NULL").select("a", "b", "n")
-    lists = stored(cells.select("shingle", "node").join(met.where("b IS NULL").select(F.col("a").alias("shingle")).distinct(),
-                                                        "shingle").distinct(), "long-lists")
+    long = met.where("b IS NULL").select(F.col("a").alias("shingle")).distinct()
+    lists = stored(cells.select("shingle", "node").join(few(long), "shingle").distinct(), "long-lists")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(lists.select("node")).distinct()
-    pool = stored(texts.join(nodes.join(wanted, "node").select("node", "row_key"), "row_key")
-                  .select("node", "text").mapInArrow(_with_bitmaps, "node long, text string, size int, bits binary")
-                  .dropDuplicates(["node"]), "texts")
+    chosen = stored(nodes.join(wanted, "node").select("node", "row_key"), "chosen")
+    pool = stored(texts.join(few(chosen), "row_key").select("node", "text")
+                  .mapInArrow(_with_bitmaps, "node long, text string, size int, bits binary"), "texts")
 
     nearest = pairs.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a"))
     links = confirmed(nearest.select("a", "b"), pool, percent)

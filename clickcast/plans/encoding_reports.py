@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickcast.functions.text import normal_form, value_text
-from clickcast.operators.encoder import DEFAULT_MAX_VALUES, active_slots, fit_encoder
+from clickcast.functions.text import normal_form
+from clickcast.operators.encoder import DEFAULT_MAX_VALUES, active_slots
 from clickcast.operators.model import training_rows
 from clickcast.operators.vocabulary import (VocabularyTooLarge, check_vocabulary_size, feature_cells, hot_values,
                                             joined_slots, layout_frame, lookup_values, number_values, slot_table,

@@ -93,13 +93,16 @@ def hashed_words(texts: pa.Array, table: tuple[np.ndarray, np.ndarray],
     """Hashes of the words of all rows in order, and the index of each row's first word (and one past the last).
 
     With ``beginnings`` the hashes have a column for the whole words and one
-    for each given number of bytes that words begin with.
+    for each given number of characters that words begin with.
     """
     data, rows = text_bytes(texts)
     if not len(data):
         return np.zeros((0, 1 + len(beginnings)) if beginnings else 0, np.uint64), np.zeros(len(rows), np.int64)
     starts, ends = word_spans(data, rows, table[0])
-    parts = span_hashes(data, table[1], starts, ends, *(np.minimum(starts + b, ends) for b in beginnings))
+    chars = np.flatnonzero((data & 0xC0) != 0x80)  # where each character begins
+    nth = np.searchsorted(chars, starts)
+    chars = np.append(chars, np.full(max(beginnings, default=0), len(data)))
+    parts = span_hashes(data, table[1], starts, ends, *(np.minimum(chars[nth + b], ends) for b in beginnings))
     return np.stack(parts, 1) if beginnings else parts[0], np.searchsorted(starts, rows)
 
 

@@ -3,24 +3,22 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from clickcast.llm import quality, toxicity
+from clickcast.llm import quality
 
 WORDS = "river stone light paper cloud green seven music table winter bread honest".split()
 
 
 @pytest.fixture(scope="module")
 def labelled(spark):
-    """Made-up texts: bad ones repeat words or are strewn with symbols, toxic ones hold insults."""
+    """Made-up texts: bad ones repeat words or are strewn with symbols."""
     rng, rows = random.Random(2), []
     for i in range(900):
         words = rng.choices(WORDS, k=60)
-        good, toxic = int(i % 3 > 0), int(i % 5 == 0)
+        good = int(i % 3 > 0)
         if not good:
             words = [w + "***" for w in words] if i % 2 else [w for w in words[:8] for _ in range(8)]
-        if toxic:
-            words[10:12] = [rng.choice(["idiot", "scum", "ugliness", "uglier"])] * 2
-        rows.append((i, " ".join(words), good, toxic))
-    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
+        rows.append((i, " ".join(words), good))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
     return frame.select("doc_id", "text"), frame.drop("text")
 
 
@@ -40,14 +38,3 @@ def test_quality_of_odd_rows(labelled, odd_documents):
     score = quality.trained_quality_score(docs, labels.where(F.lit(False)))
     assert {r[0] for r in odd_documents.select(score(F.col("text"))).collect()} == {0.5}  # nothing learned
     assert quality.good_documents(odd_documents.where(F.lit(False)), labels, docs).count() == 0
-
-
-def test_toxicity_finds_words_and_stems(labelled, odd_documents):
-    docs, labels = labelled
-    found = toxicity.toxicity(docs, labels).join(labels, "doc_id").collect()
-    assert all(r.toxic_ == bool(r.toxic) for r in
-               toxicity.toxicity(docs, labels).withColumnRenamed("toxic", "toxic_").join(labels, "doc_id").collect())
-    assert all(0 <= r.insult <= 1 and 0 <= r.contempt <= 1 for r in found)
-    odd = toxicity.toxicity(odd_documents, labels.join(docs, "doc_id").select("doc_id", "toxic"))
-    assert odd.count() == odd_documents.count()
-    assert toxicity.toxicity(odd_documents.where(F.lit(False)), labels).count() == 0

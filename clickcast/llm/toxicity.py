@@ -26,9 +26,9 @@ from clickcast.llm.words import byte_kinds, hashed_words, row_slices, sliced
 
 TOXIC_ROWS, OTHER_ROWS = 2_000, 6_000   # labelled documents of either kind that a fit learns from, at most
 WORD_FEATURES = 1 << 20
-FOLDS = 3
-PASSES = 3
-KINDS = 4               # kinds of toxic text before the label itself
+FOLDS = 2
+PASSES = 2
+KINDS = 3               # kinds of toxic text before the label itself
 BEGINNINGS = (4, 5, 6)  # characters; they catch stems under endings that training never showed
 EVIDENCE = 20.0         # log-likelihood ratio from which a feature tells toxic texts from others
 FALSE_ALARMS = 0.005    # of the texts labelled clean, the share that may score as toxic when unseen

@@ -99,11 +99,14 @@ def hashed_words(texts: pa.Array, table: tuple[np.ndarray, np.ndarray],
     if not len(data):
         return np.zeros((0, 1 + len(beginnings)) if beginnings else 0, np.uint64), np.zeros(len(rows), np.int64)
     starts, ends = word_spans(data, rows, table[0])
+    at = np.searchsorted(starts, rows)
+    if not beginnings:
+        return span_hashes(data, table[1], starts, ends)[0], at
     chars = np.flatnonzero((data & 0xC0) != 0x80)  # where each character begins
     nth = np.searchsorted(chars, starts)
-    chars = np.append(chars, np.full(max(beginnings, default=0), len(data)))
+    chars = np.append(chars, np.full(max(beginnings), len(data)))
     parts = span_hashes(data, table[1], starts, ends, *(np.minimum(chars[nth + b], ends) for b in beginnings))
-    return np.stack(parts, 1) if beginnings else parts[0], np.searchsorted(starts, rows)
+    return np.stack(parts, 1), at
 
 
 def windows(words: np.ndarray, first: np.ndarray, size: int,

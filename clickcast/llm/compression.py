@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StructType
 
 from clickcast.llm.linear import row_sums
-from clickcast.llm.tables import labelled_texts, read_table
+from clickcast.llm.tables import read_table, stored
 from clickcast.llm.words import WHITE_SPACE, byte_kinds, hashed_words, sliced, text_bytes, windows
 
 #: (bytes from which the limits hold, lowest ratio, highest ratio for one byte a character) of whole texts.
@@ -32,8 +32,9 @@ RATIO_LIMITS = ((0, 0.0, 2.6), (256, 1.1, 2.6), (1024, 1.35, 2.8), (4096, 1.5, 3
 CHUNK_BYTES = 4096
 CHUNK_LIMITS = (1.45, 3.2)
 LEVEL = 3
-LABELLED_ROWS = 10_000       # labelled documents the limits are learned from, at most
-BAND_TEXTS = 150             # good texts of similar length that set the limits around that length
+BAND_TEXTS = 150             # good texts of similar length, at least, that set the limits around that length
+BAND_GROUPS = 60             # groups of similar length in each script, at most
+ACCURACY = 100_000           # quantiles are off by less than one in so many texts
 OUTLIERS = 0.002             # share of them, on either side, that doesn't count
 SLACK = 1.3                  # limits lie so many times as far from the curve as the other good texts
 SYMBOLS = b"#*$%&|<>"
@@ -63,24 +64,6 @@ class Band(NamedTuple):
 Bands = dict[int, Band]  # by bytes a character
 
 
-def fit_bands(size: np.ndarray, width: np.ndarray, ratio: np.ndarray) -> Bands:
-    """Bands of good texts with the given bytes, rounded bytes a character, and ratios."""
-    bands = {}
-    for script in np.unique(width).tolist():
-        of = width == script
-        order = np.argsort(size[of], kind="stable")
-        length, found = np.log2(size[of][order]), ratio[of][order]
-        if len(length) < BAND_TEXTS or length[0] == length[-1]:
-            continue
-        curve = np.polyfit(length, found, 2)
-        groups = np.array_split(np.arange(len(length)), len(length) // BAND_TEXTS)
-        off = found - np.polyval(curve, length)
-        bands[script] = Band(length[0], length[-1], curve, np.array([length[g].mean() for g in groups]),
-                             SLACK * np.array([np.quantile(off[g], OUTLIERS) for g in groups]),
-                             SLACK * np.array([np.quantile(off[g], 1 - OUTLIERS) for g in groups]))
-    return bands
-
-
 def ratio_limits(size: int, width: int, bands: Bands) -> tuple[float, float]:
     """Lowest and highest ratio of a text of ``size`` bytes with about ``width`` bytes a character."""
     band, length = bands.get(width), np.log2(max(size, 1))
@@ -159,16 +142,44 @@ def text_rules(text: Column, bands: Bands | None = None) -> Column:
 
 
 def learned_bands(docs: DataFrame, labels: DataFrame) -> Bands:
-    """Bands from those documents with ``labels.quality`` 1 that pass the rules on words and the wide limits.
+    """Bands from all documents with ``labels.quality`` 1 that pass the rules on words and the wide limits.
 
-    At most LABELLED_ROWS labelled documents are read, and only their lengths and ratios reach the driver.
+    Only sums and quantiles reach the driver: the curve of each script, and of up to BAND_GROUPS groups of similar length.
     """
-    sample = labelled_texts(docs, labels, F.col("quality"), F.lit(True), LABELLED_ROWS).where("label = 1")
-    found = (sample.select(F.octet_length("text").alias("size"), F.char_length("text").alias("chars"),
-                           text_rules(F.col("text")).alias("rules"))
-             .where("rules.kept").selectExpr("size", "chars", "rules.ratio AS ratio").toPandas())
-    size = found["size"].to_numpy(np.float64)
-    return fit_bands(size, np.rint(size / found["chars"].to_numpy(np.float64)).astype(int), found["ratio"].to_numpy())
+    good = stored(docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+                  .select(F.octet_length("text").alias("size"), F.char_length("text").alias("chars"),
+                          text_rules(F.col("text")).alias("rules"))
+                  .where("rules.kept")
+                  .selectExpr("CAST(round(size / chars) AS INT) AS width", "log2(size) AS x", "rules.ratio AS y"), "ratios")
+    shares = [k / BAND_GROUPS for k in range(1, BAND_GROUPS)]
+    scripts = good.groupBy("width").agg(
+        F.count("*").alias("n"), F.min("x").alias("shortest"), F.max("x").alias("longest"),
+        F.percentile_approx("x", shares, ACCURACY).alias("ends"),
+        F.array(*[F.avg(F.col("x") ** k) for k in range(5)]).alias("powers"),
+        F.array(*[F.avg(F.col("x") ** k * F.col("y")) for k in range(3)]).alias("products")
+    ).where(F.col("n") >= BAND_TEXTS).where("shortest < longest").collect()
+    if not scripts:
+        return {}
+    curves, ends = {}, []
+    for of in scripts:
+        moments = np.array([of["powers"][k:k + 3] for k in range(3)])
+        curves[of["width"]] = np.linalg.lstsq(moments, np.array(of["products"]))[0][::-1]
+        groups = min(of["n"] // BAND_TEXTS, BAND_GROUPS)
+        ends.append((of["width"], [of["ends"][k * BAND_GROUPS // groups - 1] for k in range(1, groups)],
+                     curves[of["width"]].tolist()))
+    limits = docs.sparkSession.createDataFrame(ends, "width int, ends array<double>, curve array<double>")
+    off = F.col("y") - ((F.col("curve")[0] * F.col("x") + F.col("curve")[1]) * F.col("x") + F.col("curve")[2])
+    found = (good.join(F.broadcast(limits), "width")
+             .groupBy("width", F.size(F.filter("ends", lambda end: end < F.col("x"))).alias("part"))
+             .agg(F.avg("x").alias("length"), F.percentile_approx(off, [OUTLIERS, 1 - OUTLIERS], ACCURACY).alias("off"))
+             .orderBy("width", "part").collect())
+    bands = {}
+    for of in scripts:
+        mine = [r for r in found if r["width"] == of["width"]]
+        below, above = SLACK * np.array([r["off"] for r in mine]).T
+        bands[of["width"]] = Band(of["shortest"], of["longest"], curves[of["width"]],
+                                  np.array([r["length"] for r in mine]), below, above)
+    return bands
 
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,9 @@ import random
 import re
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from clickcast.llm import compression
 
 
@@ -78,6 +81,17 @@ def test_learned_limits_catch_texts_that_repeat_more_than_good_ones(spark):
     assert compression.learned_bands(docs, labels.limit(0)) == {}
 
 
+def test_limits_are_learned_from_every_good_text(spark):
+    """Made-up prose of 80 words, but for one longer text."""
+    rng = random.Random(9)
+    vocabulary = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(3000)]
+    longer = spark.range(10_500).orderBy(F.xxhash64("id").desc()).first().id  # far from the first in any order of ids
+    texts = [" ".join(rng.choices(vocabulary, k=200 if i == longer else 80)) for i in range(10_500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bands = compression.learned_bands(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    assert 2 ** bands[1].longest == pytest.approx(len(texts[longer]))
+
+
 def test_long_prose_of_other_scripts_passes():
     """Made-up words of Devanagari, Thai and Greek letters, 1,500 of them."""
     rng = random.Random(8)

@@ -48,6 +48,8 @@ _RESULT = StructType()
 for _name in _COUNTS:
     _RESULT.add(_name, LongType())
 _RESULT.add("base_failed", BooleanType()).add("ratio", DoubleType()).add("kept", BooleanType())
+# What the limits of a whole text depend on, and whether its chunks lie within theirs.
+_MEASURED = StructType([*_RESULT]).add("size", LongType()).add("width", LongType()).add("chunks_within", BooleanType())
 
 
 class Band(NamedTuple):
@@ -92,20 +94,29 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def compression_verdict(data: bytes, compressor: zstandard.ZstdCompressor, width: int = 1,
-                        bands: Bands | None = None) -> tuple[float, bool]:
-    """The whole text's ratio, and whether it and every chunk lie within their limits."""
-    ratio = len(data) / len(compressor.compress(data))
-    low, high = ratio_limits(len(data), width, bands or {})
+def text_within(size: int, width: int, ratio: float, bands: Bands) -> bool:
+    """Whether the ratio of a whole text lies within its limits."""
+    low, high = ratio_limits(size, width, bands)
+    return bool(low <= ratio <= high)
+
+
+def chunks_within(data: bytes, compressor: zstandard.ZstdCompressor, width: int) -> bool:
+    """Whether the ratio of every chunk lies within the limits of chunks."""
     last = len(data) - CHUNK_BYTES
     starts = [*range(0, last, CHUNK_BYTES), last] if last >= 0 else []
-    within = low <= ratio <= high and all(
+    return all(
         CHUNK_LIMITS[0] <= CHUNK_BYTES / len(compressor.compress(data[at:at + CHUNK_BYTES])) <= CHUNK_LIMITS[1] * width
         for at in starts)
-    return ratio, bool(within)
 
 
-def _rules(texts: pa.Array, bands: Bands) -> pa.Array:
+def compression_verdict(data: bytes, compressor: zstandard.ZstdCompressor, width: int = 1,
+                        bands: Bands | None = None) -> tuple[float, bool]:
+    """The whole text's ratio, and whether it and every chunk lie within their limits."""
+    ratio = len(data) / len(compressor.compress(data))
+    return ratio, text_within(len(data), width, ratio, bands or {}) and chunks_within(data, compressor, width)
+
+
+def _measured(texts: pa.Array, bands: Bands) -> pa.Array:
     data, rows = text_bytes(texts)
     words, first = hashed_words(texts, _WORDS)
     runs, at = windows(words, first, 3, short_rows=False)
@@ -121,36 +132,48 @@ def _rules(texts: pa.Array, bands: Bands) -> pa.Array:
     compressor, raw = zstandard.ZstdCompressor(level=LEVEL), data.tobytes()
     chars = row_sums((data & 0xC0) != 0x80, rows)
     widths = np.rint(np.diff(rows) / np.maximum(chars, 1)).astype(int).clip(1)
-    ratios, within = zip(*(compression_verdict(raw[a:b], compressor, width, bands)
-                           for a, b, width in zip(rows[:-1], rows[1:], widths.tolist())))
+    sizes = np.diff(rows).astype(np.int64)
+    parts = [(raw[a:b], width) for a, b, width in zip(rows[:-1], rows[1:], widths.tolist())]
+    ratios = [len(part) / len(compressor.compress(part)) for part, _ in parts]
+    chunks = np.array([chunks_within(part, compressor, width) for part, width in parts], bool)
+    within = [text_within(len(part), width, ratio, bands) for (part, width), ratio in zip(parts, ratios)]
     counts = [n_words, row_sums(char[data], rows).astype(np.int64), row_sums(symbol[data], rows).astype(np.int64),
               lines, repeats]
-    return pa.StructArray.from_arrays([*map(pa.array, counts), pa.array(failed), pa.array(ratios),
-                                       pa.array(~failed & np.array(within))], _RESULT.names)
+    return pa.StructArray.from_arrays([*map(pa.array, counts), pa.array(failed), pa.array(ratios, pa.float64()),
+                                       pa.array(~failed & chunks & np.array(within, bool)), pa.array(sizes),
+                                       pa.array(widths.astype(np.int64)), pa.array(chunks)], _MEASURED.names)
 
 
 def text_rules(text: Column, bands: Bands | None = None) -> Column:
-    """A struct of all counts, the compression ratio and both verdicts; a null text counts as empty and fails.
+    """A struct of all counts, the compression ratio, both verdicts and what they rest on.
 
-    Without ``bands`` the wide limits hold for all texts.
+    A null text counts as empty and fails. Without ``bands`` the wide limits hold for all texts.
     """
-    @F.arrow_udf(_RESULT)
+    @F.arrow_udf(_MEASURED)
     def rules(texts: pa.Array) -> pa.Array:
-        return sliced(texts, lambda part: _rules(part, bands or {}))
+        return sliced(texts, lambda part: _measured(part, bands or {}))
 
     return rules(text)
 
 
+def measured_texts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the fields of :func:`text_rules` under the wide limits, written once; each text is read once."""
+    return stored(docs.select("doc_id", text_rules(F.col("text")).alias("rules")).select("doc_id", "rules.*"), "measured-texts")
+
+
 def learned_bands(docs: DataFrame, labels: DataFrame) -> Bands:
-    """Bands from all documents with ``labels.quality`` 1 that pass the rules on words and the wide limits.
+    """Bands from all documents with ``labels.quality`` 1 that pass the rules on words and the wide limits."""
+    return bands_of(measured_texts(docs), labels)
+
+
+def bands_of(measured: DataFrame, labels: DataFrame) -> Bands:
+    """Bands from the measured texts with ``labels.quality`` 1 that were kept; only their measures meet the labels.
 
     Only sums and quantiles reach the driver: the curve of each script, and of up to BAND_GROUPS groups of similar length.
     """
-    good = stored(docs.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-                  .select(F.octet_length("text").alias("size"), F.char_length("text").alias("chars"),
-                          text_rules(F.col("text")).alias("rules"))
-                  .where("rules.kept")
-                  .selectExpr("CAST(round(size / chars) AS INT) AS width", "log2(size) AS x", "rules.ratio AS y"), "ratios")
+    good = stored(measured.where("kept").select("doc_id", "size", "width", "ratio")
+                  .join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+                  .selectExpr("CAST(width AS INT) AS width", "log2(size) AS x", "ratio AS y"), "ratios")
     shares = [k / BAND_GROUPS for k in range(1, BAND_GROUPS)]
     scripts = good.groupBy("width").agg(
         F.count("*").alias("n"), F.min("x").alias("shortest"), F.max("x").alias("longest"),
@@ -167,7 +190,7 @@ def learned_bands(docs: DataFrame, labels: DataFrame) -> Bands:
         groups = min(of["n"] // BAND_TEXTS, BAND_GROUPS)
         ends.append((of["width"], [of["ends"][k * BAND_GROUPS // groups - 1] for k in range(1, groups)],
                      curves[of["width"]].tolist()))
-    limits = docs.sparkSession.createDataFrame(ends, "width int, ends array<double>, curve array<double>")
+    limits = measured.sparkSession.createDataFrame(ends, "width int, ends array<double>, curve array<double>")
     off = F.col("y") - ((F.col("curve")[0] * F.col("x") + F.col("curve")[1]) * F.col("x") + F.col("curve")[2])
     found = (good.join(F.broadcast(limits), "width")
              .groupBy("width", F.size(F.filter("ends", lambda end: end < F.col("x"))).alias("part"))
@@ -184,9 +207,15 @@ def learned_bands(docs: DataFrame, labels: DataFrame) -> Bands:
 
 def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     """The counts and verdicts of every document, within limits learned from the labelled ones."""
-    docs = read_table(spark, folder, "documents")
-    bands = learned_bands(docs, read_table(spark, folder, "labels"))
-    return docs.select("doc_id", text_rules(F.col("text"), bands).alias("rules")).select("doc_id", "rules.*")
+    measured = measured_texts(read_table(spark, folder, "documents"))
+    bands = bands_of(measured, read_table(spark, folder, "labels"))
+
+    @F.arrow_udf(BooleanType())
+    def within(sizes: pa.Array, widths: pa.Array, ratios: pa.Array) -> pa.Array:
+        return pa.array([text_within(*of, bands) for of in zip(*(x.to_pylist() for x in (sizes, widths, ratios)))], pa.bool_())
+
+    kept = ~F.col("base_failed") & F.col("chunks_within") & within("size", "width", "ratio")
+    return measured.withColumn("kept", kept).select("doc_id", *_RESULT.names)
 
 
 def documents_within_rules(docs: DataFrame, bands: Bands | None = None) -> DataFrame:

@@ -92,6 +92,24 @@ def test_limits_are_learned_from_every_good_text(spark):
     assert 2 ** bands[1].longest == pytest.approx(len(texts[longer]))
 
 
+def test_texts_are_neither_shuffled_nor_read_again(spark, tmp_path, monkeypatch):
+    """Made-up prose; only measures of the texts meet the labels."""
+    rng = random.Random(10)
+    vocabulary = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 8))) for _ in range(3000)]
+    texts = [" ".join(rng.choices(vocabulary[:3000 if i % 4 else 60], k=rng.choice([90, 200, 700]))) for i in range(900)]
+    docs = spark.createDataFrame([*enumerate(texts), (900, None)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "CAST(doc_id % 4 > 0 AS INT) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    written, stored = [], compression.stored
+    monkeypatch.setattr(compression, "stored", lambda df, name: written.append(df.columns) or stored(df, name))
+    found = compression.document_rules(spark, str(tmp_path))
+    assert written and all("text" not in columns for columns in written)
+    assert all("documents.parquet" not in file for file in found.inputFiles())
+    bands = compression.learned_bands(docs, spark.read.parquet(f"{tmp_path}/labels.parquet"))
+    plain = docs.select("doc_id", compression.text_rules(F.col("text"), bands).alias("r")).select("doc_id", "r.*")
+    assert bands and sorted(found.collect()) == sorted(plain.select(found.columns).collect())
+
+
 def test_long_prose_of_other_scripts_passes():
     """Made-up words of Devanagari, Thai and Greek letters, 1,500 of them."""
     rng = random.Random(8)

@@ -114,3 +114,13 @@ def test_slots_are_the_same_from_the_encoder_and_from_the_distributed_vocabulary
     vocab, sizes = number_values(counts), check_vocabulary_size(counts, None)
     args = (rows, ["id"], vocab, sizes, t.roles.features, t.roles.types)
     assert sorted(map(str, joined_slots(*args).collect())) == sorted(map(str, joined_slots(*args, max_broadcast=1).collect()))
+
+
+def test_values_are_counted_before_they_are_shuffled(spark):
+    """Made-up rows: one row for each distinct value of a batch is added up, none for each cell."""
+    rows = spark.range(0, 4000, 1, 2).selectExpr("IF(id % 4 = 0, NULL, CAST(id % 3 AS INT)) AS a", "IF(id % 2 = 0, ' x', 'é') AS b")
+    counts = value_counts(rows, ["a", "b"], {"a": "int", "b": "string"})
+    want = {("a", str(k)): sum(i % 4 > 0 and i % 3 == k for i in range(4000)) for k in range(3)} | {("b", " x"): 2000, ("b", "é"): 2000}
+    assert {(r.feature, r.value): r.n for r in counts.collect()} == want
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert value_counts(rows.limit(0), ["a", "b"], {"a": "int", "b": "string"}).count() == 0

@@ -1,5 +1,7 @@
 """Several logistic models fitted in shared passes, on made-up rows."""
 
+import time
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -41,3 +43,15 @@ def test_models_of_one_pass_each_reach_their_own_optimum(rows, monkeypatch):
         assert abs(error.mean()) < 1e-6
         assert abs(slope + reg * l1 * np.sign(w[:-1]))[~zero].max(initial=0) < 1e-6
         assert abs(slope)[zero].max(initial=0) <= reg * l1 + 1e-6
+
+
+def test_search_for_a_minimum_takes_one_thread():
+    """Threads would compete with the tasks of a local session, for vectors that need none."""
+    bend, goal = np.geomspace(1e-3, 1, 50_000), np.random.default_rng(1).normal(size=50_000)
+    search = fitting.smooth_minimum(np.zeros(50_000), 1e-8)
+    at, wall, cpu = next(search), time.perf_counter(), time.process_time()
+    with pytest.raises(StopIteration) as end:
+        while True:
+            at = search.send(((bend * (at - goal) ** 2).sum() / 2, bend * (at - goal)))
+    assert time.process_time() - cpu < 1.5 * (time.perf_counter() - wall)
+    assert abs(end.value.value - goal).max() < 1e-4
